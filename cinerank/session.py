@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write intermediate tables, models and stream state below it, so they survive the loss
     of any executor. It must be set by whoever starts the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session has no shared storage to name: its own disk is the shared
+        # folder, so a fresh directory there serves as the checkpoint root.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinerank-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def enable_checkpointing(spark: SparkSession) -> None:
     """Let RDD-level checkpoints (used inside ALS) go to the session's checkpoint folder."""
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:

@@ -73,3 +73,63 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     """Write ``df`` as a folder of JSON-lines files (one object per row)."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
+
+
+def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Manifest of a batch sink (``batch_id, path``), one row per committed batch, or None."""
+    try:
+        manifest = spark.read.parquet(f"{root}/{MANIFEST}")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return manifest.groupBy("batch_id").agg(F.min("path").alias("path"))
+
+
+def batch_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Folder holding the committed output of ``batch_id`` in a batch sink, if any."""
+    manifest = committed_batches(spark, root)
+    if manifest is None:
+        return None
+    row = manifest.where(F.col("batch_id") == batch_id).first()
+    return row["path"] if row else None
+
+
+def commit_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one micro-batch's output exactly once and return its folder.
+
+    Each attempt writes a fresh folder; the batch counts only once its manifest row is appended,
+    and a replayed batch that is already committed is not written again. Nothing is deleted.
+    """
+    spark = df.sparkSession
+    existing = batch_path(spark, root, batch_id)
+    if existing is not None:
+        return existing
+    path = f"{root}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(int(batch_id), path)], "batch_id BIGINT, path STRING").withColumn(
+        "committed_at", F.current_timestamp()
+    )
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    return path
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed batches of a batch sink as one DataFrame (empty if none)."""
+    manifest = committed_batches(spark, root)
+    paths = [r["path"] for r in manifest.orderBy("batch_id").collect()] if manifest is not None else []
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def version_note(spark: SparkSession, root: str) -> str | None:
+    """The note stored with the newest version of a versioned table, or None."""
+    try:
+        manifest = spark.read.parquet(f"{root}/{MANIFEST}")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    row = manifest.orderBy(F.desc("version")).select("note").first()
+    return row["note"] if row else None
