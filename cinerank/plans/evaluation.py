@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import metrics, scoring, split
 from cinerank.plans import inputs
+from cinerank.plans.ingest import RATINGS_TABLE_SQL
 
 SPLIT_SEED = 0
 
@@ -61,3 +62,56 @@ def cold_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of predicting the training mean for every held-out rating."""
     return metrics.mean_baseline(train_test_split(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the evaluation jobs, over views named after the landed tables.
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT user_id, movie_id, rating,
+       (CAST('0x' || substr(md5('0:' || CAST(user_id AS VARCHAR) || ':' || CAST(movie_id AS VARCHAR)), 1, 8) AS BIGINT) % 10) < 8
+       AS is_train
+FROM ({RATINGS_TABLE_SQL})
+"""
+
+_TEST_ROWS_SQL = f"SELECT user_id, movie_id, rating FROM ({TRAIN_TEST_SPLIT_SQL}) WHERE NOT is_train"
+
+_SCORED_TEST_SQL = f"""
+SELECT t.user_id, t.movie_id, t.rating, u.user_id IS NOT NULL AS has_user, m.movie_id IS NOT NULL AS has_movie,
+       list_dot_product(CAST(u.features AS DOUBLE[]), CAST(m.features AS DOUBLE[])) AS prediction
+FROM ({_TEST_ROWS_SQL}) t
+LEFT JOIN user_vectors u ON u.user_id = t.user_id
+LEFT JOIN movie_vectors m ON m.movie_id = t.movie_id
+"""
+
+PREDICT_RATINGS_SQL = f"SELECT user_id, movie_id, prediction FROM ({_SCORED_TEST_SQL}) WHERE has_user AND has_movie"
+
+ACTUAL_VS_PREDICTED_SQL = (
+    f"SELECT user_id, movie_id, rating, prediction FROM ({_SCORED_TEST_SQL}) WHERE has_user AND has_movie"
+)
+
+PREDICTIONS_AS_RATINGS_SQL = f"""
+SELECT user_id, movie_id, prediction AS rating, CAST(1 AS BIGINT) AS ts
+FROM ({_SCORED_TEST_SQL}) WHERE has_user AND has_movie
+"""
+
+RMSE_SQL = f"""
+SELECT count(*) AS n_test, count(prediction) AS n_scored,
+       avg((rating - prediction) * (rating - prediction)) AS mse,
+       sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse
+FROM ({_SCORED_TEST_SQL})
+"""
+
+COLD_TEST_PAIRS_SQL = f"""
+SELECT user_id, movie_id, rating,
+       CASE WHEN NOT has_user AND NOT has_movie THEN 'both' WHEN NOT has_user THEN 'user' ELSE 'movie' END AS missing
+FROM ({_SCORED_TEST_SQL}) WHERE NOT (has_user AND has_movie)
+"""
+
+MEAN_BASELINE_RMSE_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+     m AS (SELECT avg(rating) AS mu FROM s WHERE is_train)
+SELECT (SELECT count(*) FROM s WHERE is_train) AS n_train,
+       (SELECT count(*) FROM s WHERE NOT is_train) AS n_test,
+       m.mu AS train_mean,
+       (SELECT sqrt(avg((rating - m.mu) * (rating - m.mu))) FROM s WHERE NOT is_train) AS rmse
+FROM m
+"""

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from cinerank.operators import recommendations as recs
 from cinerank.operators import topk
 from cinerank.plans import inputs
+from cinerank.plans.ingest import MOVIES_TABLE_SQL
 from cinerank.session import scratch_location
 from cinerank.sources.stored import publish, write_json_lines
 
 DEFAULT_K = 10
+# Default cohort: a few users, one listed twice, and an id no model holds.
+DEFAULT_COHORT = [1, 2, 2, 3, 5, 8, 13, 2147483647]
 
 
 def recommendations_for_users(users: DataFrame, movie_vectors: DataFrame, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -47,7 +50,7 @@ def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_for_user_list(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None, k: int = DEFAULT_K) -> DataFrame:
     """Top-k lists with details for a cohort of users; repeats count once, unknown ids give none."""
-    ids = sorted({int(u) for u in (user_ids if user_ids is not None else [1, 2, 2, 3, 5, 8, 13, 2147483647])})
+    ids = sorted({int(u) for u in (user_ids if user_ids is not None else DEFAULT_COHORT)})
     users = inputs.user_vectors(spark, data_dir).where(F.col("user_id").isin(ids))
     return recommendations_for_users(users, inputs.movie_vectors(spark, data_dir), inputs.movies_table(spark, data_dir), k)
 
@@ -73,3 +76,45 @@ def recommendations_as_json(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     path = write_json_lines(recs.recommendations_json(decorated), out_dir or scratch_location(spark, "recommendations-json"))
     return spark.read.schema("user_id INT, json STRING").json(path)
+
+
+# Reference SQL (DuckDB) of the recommendation jobs with their default parameters. The
+# reference scores every pair with a cross join; the jobs above never do.
+TOP_K_PER_USER_SQL = """
+SELECT user_id, rank, movie_id, score FROM (
+  SELECT CAST(u.user_id AS INTEGER) AS user_id, CAST(m.movie_id AS INTEGER) AS movie_id,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(m.features AS DOUBLE[])) AS score,
+         CAST(row_number() OVER (PARTITION BY u.user_id
+              ORDER BY list_dot_product(CAST(u.features AS DOUBLE[]), CAST(m.features AS DOUBLE[])) DESC,
+                       m.movie_id ASC) AS INTEGER) AS rank
+  FROM user_vectors u CROSS JOIN movie_vectors m)
+WHERE rank <= 10
+"""
+
+RECOMMENDATION_COUNT_SQL = f"SELECT count(DISTINCT user_id) AS n_users FROM ({TOP_K_PER_USER_SQL})"
+
+FIRST_N_RECOMMENDATIONS_SQL = f"SELECT * FROM ({TOP_K_PER_USER_SQL}) ORDER BY user_id, rank LIMIT 10"
+
+RECOMMENDATION_SETS_SQL = f"""
+SELECT user_id, list_sort(list_distinct(list(movie_id))) AS movie_ids FROM ({TOP_K_PER_USER_SQL}) GROUP BY user_id
+"""
+
+EXPLODE_RECOMMENDATIONS_SQL = f"SELECT DISTINCT user_id, movie_id FROM ({TOP_K_PER_USER_SQL})"
+
+ALL_USER_RECOMMENDATIONS_SQL = f"""
+SELECT t.user_id, t.rank, t.movie_id, t.score, m.title, m.genres
+FROM ({TOP_K_PER_USER_SQL}) t JOIN ({MOVIES_TABLE_SQL}) m ON m.movie_id = t.movie_id
+"""
+
+RECOMMEND_FOR_USER_FIXED_SQL = f"SELECT * FROM ({ALL_USER_RECOMMENDATIONS_SQL}) WHERE user_id = 1"
+
+RECOMMEND_FOR_USER_LIST_SQL = (
+    f"SELECT * FROM ({ALL_USER_RECOMMENDATIONS_SQL}) WHERE user_id IN (1, 2, 3, 5, 8, 13, 2147483647)"
+)
+
+RECOMMENDATIONS_AS_JSON_SQL = f"""
+SELECT user_id,
+       '[' || string_agg(CAST(json_object('movieId', movie_id, 'title', title, 'genres', genres) AS VARCHAR), ','
+                         ORDER BY rank) || ']' AS json
+FROM ({ALL_USER_RECOMMENDATIONS_SQL}) GROUP BY user_id
+"""

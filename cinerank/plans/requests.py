@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.routes import route_requests
 from cinerank.plans import inputs
-from cinerank.plans.recommend import recommendations_for_users
+from cinerank.plans.ingest import MOVIES_TABLE_SQL
+from cinerank.plans.recommend import ALL_USER_RECOMMENDATIONS_SQL, recommendations_for_users
 
 
 def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +49,31 @@ def answer_movie_requests(requests: DataFrame, movies: DataFrame) -> DataFrame:
 def replay_movie_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged movie lookup from the catalog; unknown movies give no row."""
     return answer_movie_requests(inputs.api_requests(spark, data_dir), inputs.movies_table(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the request jobs, over views named after the landed tables.
+REQUEST_ROUTES_SQL = """
+SELECT request_id,
+       CASE WHEN path = '/train' THEN 'train'
+            WHEN path = '/health' THEN 'health'
+            WHEN regexp_full_match(path, '/user/[0-9]+') AND TRY_CAST(substr(path, 7) AS INTEGER) IS NOT NULL THEN 'user'
+            WHEN regexp_full_match(path, '/movie/[0-9]+') AND TRY_CAST(substr(path, 8) AS INTEGER) IS NOT NULL THEN 'movie'
+            ELSE 'invalid' END AS route,
+       CASE WHEN regexp_full_match(path, '/user/[0-9]+') THEN TRY_CAST(substr(path, 7) AS INTEGER)
+            WHEN regexp_full_match(path, '/movie/[0-9]+') THEN TRY_CAST(substr(path, 8) AS INTEGER) END AS target_id
+FROM api_requests
+"""
+
+REPLAY_USER_REQUESTS_SQL = f"""
+SELECT q.request_id, q.received_at, r.user_id, r.rank, r.movie_id, r.score, r.title, r.genres
+FROM ({REQUEST_ROUTES_SQL}) rt JOIN api_requests q ON q.request_id = rt.request_id
+JOIN ({ALL_USER_RECOMMENDATIONS_SQL}) r ON r.user_id = rt.target_id
+WHERE rt.route = 'user'
+"""
+
+REPLAY_MOVIE_REQUESTS_SQL = f"""
+SELECT q.request_id, q.received_at, m.movie_id, m.title, m.genres
+FROM ({REQUEST_ROUTES_SQL}) rt JOIN api_requests q ON q.request_id = rt.request_id
+JOIN ({MOVIES_TABLE_SQL}) m ON m.movie_id = rt.target_id
+WHERE rt.route = 'movie'
+"""

@@ -121,3 +121,56 @@ def valid_rows(classified: DataFrame, columns: list[str]) -> DataFrame:
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the same parsing, over views named ``rating_lines`` and
+# ``movie_lines``. A CSV field is a quoted run with doubled quotes inside, or a run of non-commas.
+_CSV_FIELDS_SQL = "regexp_extract_all(',' || line, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+_INTEGER_SQL = "'[+-]?[0-9]+'"
+_NUMBER_SQL = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _field_sql(i: int) -> str:
+    raw = f"raw[{i}]"
+    return (
+        f"CASE WHEN {raw} IS NULL OR {raw} = '' THEN NULL "
+        f"WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
+        f"THEN nullif(replace({raw}[2:-2], '\"\"', '\"'), '') ELSE {raw} END"
+    )
+
+
+def _int_sql(field: str, sql_type: str) -> str:
+    return f"CASE WHEN regexp_full_match({field}, {_INTEGER_SQL}) THEN TRY_CAST({field} AS {sql_type}) END"
+
+
+PARSED_RATING_LINES_SQL = f"""
+SELECT file, line_no, loaded_at, line,
+       CASE WHEN NOT coalesce(regexp_full_match(f1, {_INTEGER_SQL}), false) THEN 'dropped'
+            WHEN user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+            THEN 'valid' ELSE 'rejected' END AS status,
+       user_id, movie_id, rating, ts
+FROM (
+  SELECT *, {_int_sql('f1', 'INTEGER')} AS user_id, {_int_sql('f2', 'INTEGER')} AS movie_id,
+         CASE WHEN regexp_full_match(f3, {_NUMBER_SQL}) AND isfinite(TRY_CAST(f3 AS DOUBLE))
+              THEN TRY_CAST(f3 AS DOUBLE) END AS rating,
+         {_int_sql('f4', 'BIGINT')} AS ts
+  FROM (
+    SELECT *, {_field_sql(1)} AS f1, {_field_sql(2)} AS f2, {_field_sql(3)} AS f3, {_field_sql(4)} AS f4
+    FROM (SELECT *, {_CSV_FIELDS_SQL} AS raw FROM (SELECT DISTINCT file, line_no, loaded_at, line FROM rating_lines))
+  )
+)
+"""
+
+PARSED_MOVIE_LINES_SQL = f"""
+SELECT file, line_no, loaded_at, line,
+       CASE WHEN NOT coalesce(regexp_full_match(f1, {_INTEGER_SQL}), false) THEN 'dropped'
+            WHEN movie_id IS NOT NULL THEN 'valid' ELSE 'rejected' END AS status,
+       movie_id, title, genres
+FROM (
+  SELECT *, {_int_sql('f1', 'INTEGER')} AS movie_id, f2 AS title, f3 AS genres
+  FROM (
+    SELECT *, {_field_sql(1)} AS f1, {_field_sql(2)} AS f2, {_field_sql(3)} AS f3
+    FROM (SELECT *, {_CSV_FIELDS_SQL} AS raw FROM (SELECT DISTINCT file, line_no, loaded_at, line FROM movie_lines))
+  )
+)
+"""
