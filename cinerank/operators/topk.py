@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import dot
+from cinerank.sources.landed import spread
 
 TOPK_SCHEMA = "user_id INT, rank INT, movie_id INT, score DOUBLE"
 
@@ -122,7 +123,7 @@ def top_k_per_user(
         raise ValueError("k must be at least 1")
     spark = users.sparkSession
     sc = spark.sparkContext
-    users = users.select(F.col("user_id").cast("int").alias("user_id"), "features")
+    users = spread(users.select(F.col("user_id").cast("int").alias("user_id"), "features"))
     movies = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features")
     n_movies = movies.count()
     n_blocks = max(1, -(-n_movies // block_size))
@@ -172,6 +173,39 @@ def _centroid_scorer(broadcast_centroids, candidates: int, max_cells: int):
     return score
 
 
+def _candidate_scorer(broadcast_lists, k: int, max_cells: int):
+    """mapInPandas function: score each user against its cluster's candidate movies."""
+
+    def score(batches):
+        lists = broadcast_lists.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for cluster, group in pdf.groupby("cluster", sort=False):
+                ids, mat = lists[int(cluster)]
+                n = len(ids)
+                if n == 0:
+                    continue
+                kk = min(k, n)
+                users = np.stack(group["features"].to_numpy()).astype(np.float64)
+                uid = group["user_id"].to_numpy().astype(np.int32)
+                step = max(1, max_cells // n)
+                for start in range(0, len(users), step):
+                    s = users[start : start + step] @ mat.T + 0.0
+                    cols = top_indices(s, kk)
+                    rows = len(s)
+                    yield pd.DataFrame(
+                        {
+                            "user_id": np.repeat(uid[start : start + rows], kk),
+                            "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), rows),
+                            "movie_id": ids[cols].reshape(-1).astype(np.int32),
+                            "score": np.take_along_axis(s, cols, axis=1).reshape(-1),
+                        }
+                    )
+
+    return score
+
+
 def approx_top_k_per_user(
     users: DataFrame,
     movies: DataFrame,
@@ -179,25 +213,27 @@ def approx_top_k_per_user(
     clusters: int = 64,
     candidates: int = 200,
     seed: int = 0,
-    max_iter: int = 20,
+    max_iter: int = 10,
+    max_cells: int = DEFAULT_MAX_CELLS,
 ) -> DataFrame:
     """Approximate top-k without scoring every user and movie pair.
 
     Returns ``user_id, rank, movie_id, score`` like ``top_k_per_user``: scores are exact dot
     products and each user gets min(k, number of movies) distinct movies; only the choice of
-    movies is approximate. ``clusters`` and ``candidates`` bound the driver-side and per-user
-    work independently of the data size.
+    movies is approximate. ``clusters`` x ``candidates`` bounds what is broadcast, and each user
+    is scored against ``candidates`` movies however large the catalog is.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     if candidates < k:
         raise ValueError("candidates must be at least k")
     spark = users.sparkSession
-    users = users.select(F.col("user_id").cast("int").alias("user_id"), "features")
+    sc = spark.sparkContext
+    users = spread(users.select(F.col("user_id").cast("int").alias("user_id"), "features"))
     movies = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features")
 
-    # 1. Cluster user directions. Zero vectors have no direction; they fall in any cluster.
+    # 1. Cluster user directions (a user's ranking depends only on its direction).
     unit = users.withColumn("_dir", array_to_vector(F.coalesce(_unit(F.col("features")), F.col("features"))))
     km = KMeans(k=clusters, seed=seed, maxIter=max_iter, featuresCol="_dir", predictionCol="cluster")
     model = km.fit(unit.select("_dir"))
@@ -205,33 +241,21 @@ def approx_top_k_per_user(
     cids = np.arange(len(centers), dtype=np.int64)
 
     # 2. Each centroid's best movies: partial winners per movie partition, then a global cut.
-    bc = spark.sparkContext.broadcast((cids, centers))
+    bc = sc.broadcast((cids, centers))
     partial = movies.mapInPandas(
-        _centroid_scorer(bc, candidates, DEFAULT_MAX_CELLS), "cluster INT, movie_id INT, cscore DOUBLE"
+        _centroid_scorer(bc, candidates, max_cells), "cluster INT, movie_id INT, cscore DOUBLE"
     )
     w = Window.partitionBy("cluster").orderBy(F.desc("cscore"), F.asc("movie_id"))
     best = partial.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= candidates)
-    lists = (
-        best.join(movies, "movie_id")
-        .groupBy("cluster")
-        .agg(F.collect_list(F.struct("movie_id", "features")).alias("cands"))
-    )
-
-    # 3. Each user scores its cluster's candidates in-row and keeps the k best.
-    assigned = model.transform(unit).select("user_id", "features", "cluster")
-    joined = assigned.join(F.broadcast(lists), "cluster")
-    scored = F.transform(
-        F.col("cands"),
-        lambda c: F.struct(
-            dot(F.col("features"), c["features"]).alias("score"),
-            (-c["movie_id"].cast("bigint")).alias("neg_id"),
-        ),
-    )
-    top = F.slice(F.sort_array(scored, asc=False), 1, k)
-    exploded = joined.select("user_id", F.posexplode(top).alias("pos", "c"))
-    return exploded.select(
-        "user_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        (-F.col("c.neg_id")).cast("int").alias("movie_id"),
-        F.col("c.score").alias("score"),
-    )
+    # At most clusters x candidates rows, whatever the data size: safe to ship to every task.
+    table = best.join(movies, "movie_id").select("cluster", "movie_id", "features").toPandas()
+    lists = {}
+    for c in cids:
+        part = table[table["cluster"] == c].sort_values("movie_id", kind="stable")
+        mat = np.stack(part["features"].to_numpy()).astype(np.float64) if len(part) else np.zeros((0, 0))
+        lists[int(c)] = (part["movie_id"].to_numpy().astype(np.int64), mat)
+    lists_bc = sc.broadcast(lists)
+
+    # 3. Each user scores only its cluster's candidates and keeps the k best.
+    assigned = model.transform(unit).select("user_id", "features", F.col("cluster").cast("int").alias("cluster"))
+    return assigned.mapInPandas(_candidate_scorer(lists_bc, k, max_cells), TOPK_SCHEMA)

@@ -33,9 +33,23 @@ MOVIE_COLUMNS = ["file", "line_no", "loaded_at", "movie_id", "title", "genres"]
 REJECT_COLUMNS = ["file", "line_no", "line"]
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give a compute-heavy input at least one partition per core.
+
+    A scan yields at least one partition per file row group, so large inputs already have far
+    more partitions than cores and pass through untouched. Only an input smaller than the
+    cluster's parallelism is redistributed, at the cost of a small shuffle; with ``keys`` it is
+    hash-partitioned on them, so a later de-duplication on those keys needs no other shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed-line table (Parquet) with its fixed schema."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+    """Read a landed-line table (Parquet) with its fixed schema, spread for parsing."""
+    return spread(spark.read.schema(LINES_SCHEMA).parquet(path), "file", "line_no")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
