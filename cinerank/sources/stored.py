@@ -46,20 +46,24 @@ def publish(
     df: DataFrame,
     root: str,
     sort_by: list[str] | None = None,
-    partitions: int | None = None,
+    cluster: bool = False,
     note: str = "",
 ) -> str:
     """Write ``df`` as a new version of the table at ``root`` and return the version's path.
 
-    With ``sort_by`` the rows are range-partitioned and sorted on those columns, so Parquet
-    row-group statistics let later point lookups and range filters skip most of the files.
+    With ``sort_by`` each file is sorted on those columns, so Parquet row-group statistics let
+    key filters skip row groups; this keeps the partitioning the rows already have (no extra
+    shuffle). ``cluster`` also range-partitions on them, so each file holds one key range and
+    whole files are skipped; it costs a sampling pass and a shuffle, worth it for small,
+    often-searched tables such as the catalog.
     """
     spark = df.sparkSession
     version = _new_version_id()
     path = f"{root}/v={version}"
     out = df
     if sort_by:
-        out = (out.repartitionByRange(partitions, *sort_by) if partitions else out.repartitionByRange(*sort_by))
+        if cluster:
+            out = out.repartitionByRange(*sort_by)
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("errorifexists").parquet(path)
     entry = spark.createDataFrame(
