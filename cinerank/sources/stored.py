@@ -25,12 +25,9 @@ def _new_version_id() -> str:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version of the table at ``root``, or None if none exists."""
-    try:
-        manifest = spark.read.parquet(f"{root}/{MANIFEST}")
-    except Exception as exc:  # an absent manifest means the table was never published
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    manifest = _manifest(spark, root, TABLE_MANIFEST_SCHEMA)
+    if manifest is None:
+        return None
     row = manifest.orderBy(F.desc("version")).select("path").first()
     return row["path"] if row else None
 
@@ -79,15 +76,26 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     return path
 
 
-def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """Manifest of a batch sink (``batch_id, path``), one row per committed batch, or None."""
+BATCH_MANIFEST_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP"
+TABLE_MANIFEST_SCHEMA = "version STRING, path STRING, note STRING, published_at TIMESTAMP"
+
+
+def _manifest(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
     try:
-        manifest = spark.read.parquet(f"{root}/{MANIFEST}")
-    except Exception as exc:
+        return spark.read.schema(schema).parquet(f"{root}/{MANIFEST}")
+    except Exception as exc:  # an absent manifest means nothing was committed yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return manifest.groupBy("batch_id").agg(F.min("path").alias("path"))
+
+
+def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Manifest of a batch sink (``batch_id, path``), one row per committed batch, or None.
+
+    A batch is only ever committed once, so the manifest holds no repeated batch ids.
+    """
+    manifest = _manifest(spark, root, BATCH_MANIFEST_SCHEMA)
+    return None if manifest is None else manifest.select("batch_id", "path")
 
 
 def batch_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
@@ -129,11 +137,8 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def version_note(spark: SparkSession, root: str) -> str | None:
     """The note stored with the newest version of a versioned table, or None."""
-    try:
-        manifest = spark.read.parquet(f"{root}/{MANIFEST}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    manifest = _manifest(spark, root, TABLE_MANIFEST_SCHEMA)
+    if manifest is None:
+        return None
     row = manifest.orderBy(F.desc("version")).select("note").first()
     return row["note"] if row else None

@@ -49,7 +49,7 @@ def test_movie_stream_out_of_order_equals_batch(spark, test_data_dir, scratch):
     files = sorted(r.file for r in lines.select("file").distinct().collect())
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "movies")
     _land(lines, landing, [[f] for f in reversed(files)])
-    stream_ingest.start_movie_ingest(spark, landing, root, max_files_per_trigger=1).awaitTermination()
+    stream_ingest.start_movie_ingest(spark, landing, root, max_files_per_trigger=1, compact_every=2).awaitTermination()
     got = sorted(stream_ingest.movies_table(spark, root).collect())
     want = sorted(inputs.movies_table(spark, d).select("movie_id", "title", "genres").collect())
     assert got == want
