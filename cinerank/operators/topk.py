@@ -125,11 +125,12 @@ def top_k_per_user(
     sc = spark.sparkContext
     users = spread(users.select(F.col("user_id").cast("int").alias("user_id"), "features"))
     movies = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features")
-    n_movies = movies.count()
-    n_blocks = max(1, -(-n_movies // block_size))
-    if n_blocks == 1:
-        block = sc.broadcast(_collect_block(movies))
+    # Fetching one row past the bound proves the catalog fits in one block, in a single job.
+    first = _collect_block(movies.limit(block_size + 1))
+    if len(first[0]) <= block_size:
+        block = sc.broadcast(first)
         return users.mapInPandas(_block_scorer(block, k, max_cells), TOPK_SCHEMA)
+    n_blocks = -(-movies.count() // block_size) + 1  # hash blocks are uneven: leave headroom
     keyed = movies.withColumn("_block", F.pmod(F.hash("movie_id"), F.lit(n_blocks)))
     parts = []
     for b in range(n_blocks):
