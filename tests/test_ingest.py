@@ -81,3 +81,29 @@ def test_repeated_lines_count_once(spark):
     once = latest_ratings(valid_rows(classify_rating_lines(lines), RATING_COLUMNS))
     twice = latest_ratings(valid_rows(classify_rating_lines(doubled), RATING_COLUMNS))
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_full_reload_replaces_and_is_repeatable(spark, test_data_dir, scratch):
+    from cinerank.plans import ingest
+    from cinerank.sources.stored import read_table
+
+    d = f"{test_data_dir}/odd"
+    first = sorted(ingest.full_reload(spark, d, warehouse=scratch).collect())
+    ratings_1 = sorted(read_table(spark, f"{scratch}/ratings").collect())
+    second = sorted(ingest.full_reload(spark, d, warehouse=scratch).collect())
+    ratings_2 = sorted(read_table(spark, f"{scratch}/ratings").collect())
+    assert first == second and ratings_1 == ratings_2
+    assert dict(first)["ratings"] == len(ratings_2)
+    rejects = sorted(read_table(spark, f"{scratch}/rating_rejects").collect())
+    assert rejects == sorted(ingest.rating_rejects(spark, d).collect())
+
+
+def test_incremental_merge_equals_full_build(spark, test_data_dir, scratch):
+    from cinerank.plans import ingest, inputs
+
+    d = f"{test_data_dir}/odd"
+    lines = inputs.rating_lines(spark, d)
+    cut = F.lit("2025-03-01 00:00:00").cast("timestamp")
+    ingest.merge_landed_ratings(spark, f"{scratch}/t", lines.where(F.col("loaded_at") <= cut), f"{scratch}/q")
+    merged = ingest.merge_landed_ratings(spark, f"{scratch}/t", lines.where(F.col("loaded_at") > cut), f"{scratch}/q")
+    assert sorted(merged.collect()) == sorted(inputs.ratings_table(spark, d).collect())

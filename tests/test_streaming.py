@@ -69,3 +69,31 @@ def test_request_stream_answers_each_request_once(spark, test_data_dir, scratch)
     replay.start_request_replay(spark, landing, root, *args).awaitTermination()
     got = sorted(replay.answers(spark, root).collect())
     assert got == sorted(replay_user_requests(spark, d).collect())
+
+
+def test_model_refresh_publishes_a_version_per_batch(spark, test_data_dir, scratch):
+    import numpy as np
+
+    from cinerank.operators import split
+    from cinerank.plans.training import load_latest_model
+    from cinerank.streaming import refresh
+
+    d = f"{test_data_dir}/sf0.001"
+    lines = inputs.rating_lines(spark, d)
+    files = sorted(r.file for r in lines.select("file").distinct().collect())
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "refresh")
+    _land(lines, landing, [files[:1], files[1:]])
+    refresh.start_model_refresh(spark, landing, root, max_files_per_trigger=1).awaitTermination()
+    versions = refresh.model_versions(spark, root).orderBy("batch_id").collect()
+    assert [v.batch_id for v in versions] == [0, 1]
+    assert versions[-1].n_train + versions[-1].n_test == inputs.ratings_table(spark, d).count()
+    # The newest model's user factors solve the normal equations on the full table's training rows.
+    folder = load_latest_model(spark, f"{root}/models")
+    factors = spark.read.parquet(f"{folder}/factors")
+    users = {r.id: np.array(r.features, dtype=float) for r in factors.where("side = 'user'").collect()}
+    items = {r.id: np.array(r.features, dtype=float) for r in factors.where("side = 'movie'").collect()}
+    train = split.hash_split(inputs.ratings_table(spark, d)).where("is_train").toPandas()
+    for uid, group in list(train.groupby("user_id"))[:200]:
+        y = np.stack([items[m] for m in group["movie_id"]])
+        r = group["rating"].to_numpy(dtype=float)
+        assert np.allclose((y.T @ y + 0.1 * len(r) * np.eye(4)) @ users[uid], y.T @ r, atol=1e-4)
