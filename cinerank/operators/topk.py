@@ -86,14 +86,27 @@ def _block_scorer(broadcast_block, k: int, max_cells: int):
 
 
 def _collect_block(movies: DataFrame):
-    """A bounded block of movie vectors as (ids ascending, matrix) for broadcasting."""
-    pdf = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features").toPandas()
-    pdf = pdf.sort_values("movie_id", kind="stable")
-    ids = pdf["movie_id"].to_numpy().astype(np.int64)
-    if len(pdf) == 0:
+    """A bounded block of movie vectors as (ids ascending, matrix) for broadcasting.
+
+    Fetched as Arrow record batches, whatever the session's pandas-conversion settings.
+    """
+    table = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features").toArrow()
+    ids, mat = _arrow_vectors(table)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], mat[order]
+
+
+def _arrow_vectors(table):
+    """(movie ids, float64 matrix) from an Arrow table with ``movie_id`` and ``features``."""
+    ids = table.column("movie_id").to_numpy().astype(np.int64)
+    if len(ids) == 0:
         return ids, np.zeros((0, 0))
-    mat = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-    return ids, mat
+    features = table.column("features").combine_chunks()
+    lengths = np.diff(features.offsets.to_numpy())
+    if lengths.min() != lengths.max():
+        raise ValueError("factor vectors must all have the same length")
+    mat = features.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return ids, mat.reshape(len(ids), int(lengths[0]))
 
 
 def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
@@ -249,12 +262,14 @@ def approx_top_k_per_user(
     w = Window.partitionBy("cluster").orderBy(F.desc("cscore"), F.asc("movie_id"))
     best = partial.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= candidates)
     # At most clusters x candidates rows, whatever the data size: safe to ship to every task.
-    table = best.join(movies, "movie_id").select("cluster", "movie_id", "features").toPandas()
+    chosen = best.join(movies, "movie_id").select("cluster", "movie_id", "features").toArrow()
+    cluster_of = chosen.column("cluster").to_numpy()
+    ids, mat = _arrow_vectors(chosen)
     lists = {}
     for c in cids:
-        part = table[table["cluster"] == c].sort_values("movie_id", kind="stable")
-        mat = np.stack(part["features"].to_numpy()).astype(np.float64) if len(part) else np.zeros((0, 0))
-        lists[int(c)] = (part["movie_id"].to_numpy().astype(np.int64), mat)
+        pick = np.flatnonzero(cluster_of == c)
+        order = pick[np.argsort(ids[pick], kind="stable")]
+        lists[int(c)] = (ids[order], mat[order] if len(order) else np.zeros((0, 0)))
     lists_bc = sc.broadcast(lists)
 
     # 3. Each user scores only its cluster's candidates and keeps the k best.
