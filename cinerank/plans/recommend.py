@@ -78,8 +78,9 @@ def recommendations_as_json(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.schema("user_id INT, json STRING").json(path)
 
 
-# Reference SQL (DuckDB) of the recommendation jobs with their default parameters. The
-# reference scores every pair with a cross join; the jobs above never do.
+# Reference SQL (DuckDB) of the recommendation jobs with their default parameters. This SQL
+# scores every pair with a cross join, which is fine for checking small tables; the jobs above
+# never build pairs.
 TOP_K_PER_USER_SQL = """
 SELECT user_id, rank, movie_id, score FROM (
   SELECT CAST(u.user_id AS INTEGER) AS user_id, CAST(m.movie_id AS INTEGER) AS movie_id,
