@@ -119,40 +119,55 @@ def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
+class MovieBlocks:
+    """Movie factors prepared for exact scoring: bounded blocks, each broadcast once.
+
+    Build it once and score many user sets with it (for example, one per streaming batch)
+    without shipping the movies again.
+    """
+
+    def __init__(self, movies: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE):
+        sc = movies.sparkSession.sparkContext
+        movies = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features")
+        # Fetching one row past the bound proves the catalog fits in one block, in a single job.
+        first = _collect_block(movies.limit(block_size + 1))
+        if len(first[0]) <= block_size:
+            self.blocks = [sc.broadcast(first)]
+            return
+        n_blocks = -(-movies.count() // block_size) + 1  # hash blocks are uneven: leave headroom
+        keyed = movies.withColumn("_block", F.pmod(F.hash("movie_id"), F.lit(n_blocks)))
+        self.blocks = [
+            sc.broadcast(_collect_block(keyed.where(F.col("_block") == b).drop("_block"))) for b in range(n_blocks)
+        ]
+
+    def top_k(self, users: DataFrame, k: int = 10, max_cells: int = DEFAULT_MAX_CELLS) -> DataFrame:
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        users = spread(users.select(F.col("user_id").cast("int").alias("user_id"), "features"))
+        parts = [users.mapInPandas(_block_scorer(b, k, max_cells), TOPK_SCHEMA) for b in self.blocks]
+        if len(parts) == 1:
+            return parts[0]
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        return rank_candidates(merged, k)
+
+
 def top_k_per_user(
     users: DataFrame,
-    movies: DataFrame,
+    movies,
     k: int = 10,
     block_size: int = DEFAULT_BLOCK_SIZE,
     max_cells: int = DEFAULT_MAX_CELLS,
 ) -> DataFrame:
     """Exact top-k: for each user, the k movies with the highest dot-product score.
 
-    ``users(user_id, features)``, ``movies(movie_id, features)``. Returns
-    ``user_id, rank, movie_id, score``; every user gets min(k, number of movies) rows and
-    already-rated movies are not excluded.
+    ``users(user_id, features)``; ``movies(movie_id, features)`` or prepared ``MovieBlocks``.
+    Returns ``user_id, rank, movie_id, score``; every user gets min(k, number of movies) rows
+    and already-rated movies are not excluded.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    spark = users.sparkSession
-    sc = spark.sparkContext
-    users = spread(users.select(F.col("user_id").cast("int").alias("user_id"), "features"))
-    movies = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features")
-    # Fetching one row past the bound proves the catalog fits in one block, in a single job.
-    first = _collect_block(movies.limit(block_size + 1))
-    if len(first[0]) <= block_size:
-        block = sc.broadcast(first)
-        return users.mapInPandas(_block_scorer(block, k, max_cells), TOPK_SCHEMA)
-    n_blocks = -(-movies.count() // block_size) + 1  # hash blocks are uneven: leave headroom
-    keyed = movies.withColumn("_block", F.pmod(F.hash("movie_id"), F.lit(n_blocks)))
-    parts = []
-    for b in range(n_blocks):
-        block = sc.broadcast(_collect_block(keyed.where(F.col("_block") == b).drop("_block")))
-        parts.append(users.mapInPandas(_block_scorer(block, k, max_cells), TOPK_SCHEMA))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return rank_candidates(merged, k)
+    blocks = movies if isinstance(movies, MovieBlocks) else MovieBlocks(movies, block_size)
+    return blocks.top_k(users, k, max_cells)
 
 
 def _unit(features):

@@ -17,8 +17,11 @@ DEFAULT_K = 10
 DEFAULT_COHORT = [1, 2, 2, 3, 5, 8, 13, 2147483647]
 
 
-def recommendations_for_users(users: DataFrame, movie_vectors: DataFrame, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Top-k lists of ``users`` with catalog details; ranks keep gaps where a movie is unknown."""
+def recommendations_for_users(users: DataFrame, movie_vectors, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Top-k lists of ``users`` with catalog details; ranks keep gaps where a movie is unknown.
+
+    ``movie_vectors`` is a DataFrame of movie factors or prepared ``topk.MovieBlocks``.
+    """
     return recs.with_catalog(topk.top_k_per_user(users, movie_vectors, k), movies)
 
 

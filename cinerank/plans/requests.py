@@ -15,15 +15,28 @@ def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_requests(inputs.api_requests(spark, data_dir)).select("request_id", "route", "target_id")
 
 
-def answer_user_requests(requests: DataFrame, users: DataFrame, movies_vectors: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+# Up to this many distinct requested users are looked up with an IN filter that reaches the
+# vector scan (row groups of a table sorted by user_id are skipped); more use a semi-join.
+LOOKUP_LIMIT = 10_000
+
+
+def requested_users(users: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``users`` whose user_id is in ``wanted`` (one column ``user_id``)."""
+    few = wanted.limit(LOOKUP_LIMIT + 1).collect()
+    if len(few) <= LOOKUP_LIMIT:
+        return users.where(F.col("user_id").isin([r.user_id for r in few]))
+    return users.join(wanted, "user_id", "left_semi")
+
+
+def answer_user_requests(requests: DataFrame, users: DataFrame, movies_vectors, movies: DataFrame, k: int = 10) -> DataFrame:
     """Each 'user' request joined to that user's top-k list with catalog details.
 
     Lists are computed once per distinct requested user, then joined back to the requests, so a
-    user requested many times is scored once.
+    user requested many times is scored once. ``movies_vectors`` may be prepared ``MovieBlocks``.
     """
     routed = route_requests(requests).where(F.col("route") == "user")
     wanted = routed.select(F.col("target_id").alias("user_id")).distinct()
-    lists = recommendations_for_users(users.join(wanted, "user_id", "left_semi"), movies_vectors, movies, k)
+    lists = recommendations_for_users(requested_users(users, wanted), movies_vectors, movies, k)
     return routed.select("request_id", "received_at", F.col("target_id").alias("user_id")).join(
         lists, "user_id"
     ).select("request_id", "received_at", "user_id", "rank", "movie_id", "score", "title", "genres")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cinerank.operators.topk import MovieBlocks
 from cinerank.plans.requests import answer_user_requests
 from cinerank.sources.stored import commit_batch, publish, read_batches, read_table
 
@@ -36,11 +37,13 @@ def start_request_replay(
     """Start answering arriving request files; answers accumulate under ``root``."""
     catalog_root = f"{root}/catalog"
     if not _has_table(spark, catalog_root):
-        publish(movies.select("movie_id", "title", "genres"), catalog_root, sort_by=["movie_id"])
+        publish(movies.select("movie_id", "title", "genres"), catalog_root, sort_by=["movie_id"], cluster=True)
+    # The model is fixed for the run: ship its movie factors to the executors once.
+    blocks = MovieBlocks(movie_vectors)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         catalog = read_table(spark, catalog_root)
-        answers = answer_user_requests(batch, users, movie_vectors, catalog, k)
+        answers = answer_user_requests(batch, users, blocks, catalog, k)
         commit_batch(answers, f"{root}/answers", batch_id)
 
     reader = spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", glob)
