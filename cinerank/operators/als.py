@@ -1,0 +1,98 @@
+"""Alternating least squares as DataFrame aggregations, for ratings with hot keys.
+
+Each half-iteration holds one side's factors fixed and solves, for every id of the other side,
+(sum x x^T + lambda n I) y = sum r x over that id's ratings (weighted-lambda regularisation,
+explicit feedback, no biases). The sums are ordinary ``groupBy`` aggregates of per-rating
+terms, so Spark combines them on every mapper before the shuffle: a movie holding a third of
+all ratings costs one partial sum per mapper, not one task holding all of its ratings. Only
+the small k x k systems are solved in Python, batched with numpy inside ``mapInPandas``.
+Factors are checkpointed after every iteration, so lineage stays short and a lost executor
+costs at most one iteration.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _pairs(rank: int) -> list[tuple[int, int]]:
+    return [(a, b) for a in range(rank) for b in range(a, rank)]
+
+
+def _initial(ids: DataFrame, key: str, rank: int, seed: int) -> DataFrame:
+    """Deterministic start: entries from a seeded hash of (id, position), scaled to unit norm."""
+    raw = [
+        (F.pmod(F.xxhash64(F.col(key), F.lit(seed), F.lit(i)), F.lit(1 << 20)) / float(1 << 20) + 0.01)
+        for i in range(rank)
+    ]
+    norm = F.sqrt(sum((x * x for x in raw[1:]), raw[0] * raw[0]))
+    return ids.select(key, F.array(*[(x / norm).cast("float") for x in raw]).alias("features"))
+
+
+def _solver(rank: int, reg: float, key: str):
+    pairs = _pairs(rank)
+
+    def solve(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            a = np.zeros((n, rank, rank))
+            for i, (p, q) in enumerate(pairs):
+                col = pdf[f"a{i}"].to_numpy(dtype=np.float64)
+                a[:, p, q] = col
+                a[:, q, p] = col
+            counts = pdf["n"].to_numpy(dtype=np.float64)
+            a += reg * counts[:, None, None] * np.eye(rank)[None, :, :]
+            b = np.stack([pdf[f"b{i}"].to_numpy(dtype=np.float64) for i in range(rank)], axis=1)
+            x = np.linalg.solve(a, b[:, :, None])[:, :, 0].astype(np.float32)
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "features": list(x)})
+
+    return solve
+
+
+def solve_side(ratings: DataFrame, fixed: DataFrame, fixed_key: str, solve_key: str, rank: int, reg: float) -> DataFrame:
+    """Factors of every ``solve_key`` id given the ``fixed`` side's factors."""
+    f = F.col("features")
+    joined = ratings.join(fixed, fixed_key)
+    terms = [(f[p].cast("double") * f[q].cast("double")).alias(f"a{i}") for i, (p, q) in enumerate(_pairs(rank))]
+    terms += [(F.col("rating") * f[i].cast("double")).alias(f"b{i}") for i in range(rank)]
+    expanded = joined.select(solve_key, *terms)
+    sums = expanded.groupBy(solve_key).agg(
+        *[F.sum(c).alias(c) for c in expanded.columns if c != solve_key], F.count(F.lit(1)).alias("n")
+    )
+    schema = f"{solve_key} INT, features ARRAY<FLOAT>"
+    return sums.mapInPandas(_solver(rank, reg, solve_key), schema)
+
+
+def fit(
+    ratings: DataFrame,
+    rank: int = 4,
+    max_iter: int = 10,
+    reg_param: float = 0.1,
+    seed: int = 0,
+    user_col: str = "user_id",
+    item_col: str = "movie_id",
+) -> tuple[DataFrame, DataFrame]:
+    """Fit explicit ALS on ``user_id, movie_id, rating``; returns (user factors, movie factors).
+
+    Each iteration solves the movies, then the users, so the returned user factors solve their
+    normal equations exactly against the returned movie factors. Needs a checkpoint folder
+    (``SparkContext.setCheckpointDir``) for the per-iteration checkpoints.
+    """
+    r = ratings.select(
+        F.col(user_col).cast("int").alias("user_id"),
+        F.col(item_col).cast("int").alias("movie_id"),
+        F.col("rating").cast("double").alias("rating"),
+    )
+    users = _initial(r.select("user_id").distinct(), "user_id", rank, seed).checkpoint()
+    movies = None
+    for _ in range(max_iter):
+        movies = solve_side(r, users, "user_id", "movie_id", rank, reg_param).checkpoint()
+        users = solve_side(r, movies, "movie_id", "user_id", rank, reg_param).checkpoint()
+    if movies is None:
+        movies = _initial(r.select("movie_id").distinct(), "movie_id", rank, seed + 1)
+    return users, movies
