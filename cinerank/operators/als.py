@@ -74,25 +74,32 @@ def fit(
     max_iter: int = 10,
     reg_param: float = 0.1,
     seed: int = 0,
+    checkpoint_every: int = 5,
     user_col: str = "user_id",
     item_col: str = "movie_id",
 ) -> tuple[DataFrame, DataFrame]:
     """Fit explicit ALS on ``user_id, movie_id, rating``; returns (user factors, movie factors).
 
     Each iteration solves the movies, then the users, so the returned user factors solve their
-    normal equations exactly against the returned movie factors. Needs a checkpoint folder
-    (``SparkContext.setCheckpointDir``) for the per-iteration checkpoints.
+    normal equations exactly against the returned movie factors. Factors are checkpointed every
+    ``checkpoint_every`` iterations and at the end; this needs a checkpoint folder
+    (``SparkContext.setCheckpointDir``). Each intermediate factor table feeds only the next
+    step, so nothing between checkpoints is computed twice; ``ratings`` should be persisted.
     """
     r = ratings.select(
         F.col(user_col).cast("int").alias("user_id"),
         F.col(item_col).cast("int").alias("movie_id"),
         F.col("rating").cast("double").alias("rating"),
     )
-    users = _initial(r.select("user_id").distinct(), "user_id", rank, seed).checkpoint()
+    users = _initial(r.select("user_id").distinct(), "user_id", rank, seed)
     movies = None
-    for _ in range(max_iter):
-        movies = solve_side(r, users, "user_id", "movie_id", rank, reg_param).checkpoint()
-        users = solve_side(r, movies, "movie_id", "user_id", rank, reg_param).checkpoint()
+    for it in range(1, max_iter + 1):
+        movies = solve_side(r, users, "user_id", "movie_id", rank, reg_param)
+        if it % checkpoint_every == 0 or it == max_iter:
+            movies = movies.checkpoint()
+        users = solve_side(r, movies, "movie_id", "user_id", rank, reg_param)
+        if it % checkpoint_every == 0 or it == max_iter:
+            users = users.checkpoint()
     if movies is None:
         movies = _initial(r.select("movie_id").distinct(), "movie_id", rank, seed + 1)
     return users, movies
