@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import comma_piece, legacy_rating_key
+from cinerank.session import enable_checkpointing
 from cinerank.sources.landed import DROPPED, REJECTED, VALID
 
 
@@ -30,13 +31,18 @@ def conflicting_ratings(rows: DataFrame) -> DataFrame:
     return per_pair.where(F.col("n_values") >= 2)
 
 
-def late_ratings(rows: DataFrame) -> DataFrame:
+def late_ratings(rows: DataFrame, materialize: bool = True) -> DataFrame:
     """Rows that lost the upsert to a newer rating which had landed before them.
 
     The winner per key is the greatest (ts, rating); ``winner_loaded_at`` is the earliest load
     among rows equal to the winner. Negating the load time inside one ``max`` finds both in a
-    single aggregation.
+    single aggregation. ``rows`` is read twice (for the winners and to find the losers); with
+    ``materialize`` it is checkpointed once to the session's checkpoint folder, so its lines
+    are not scanned, parsed and de-duplicated a second time.
     """
+    if materialize:
+        enable_checkpointing(rows.sparkSession)
+        rows = rows.checkpoint()
     neg_loaded = -F.unix_micros("loaded_at")
     winners = rows.groupBy("user_id", "movie_id").agg(
         F.max(F.struct("ts", "rating", neg_loaded.alias("neg_loaded"))).alias("w")
