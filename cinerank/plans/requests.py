@@ -17,7 +17,7 @@ def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Up to this many distinct requested users are looked up with an IN filter that reaches the
 # vector scan (row groups of a table sorted by user_id are skipped); more use a semi-join.
-LOOKUP_LIMIT = 10_000
+LOOKUP_LIMIT = 1_000
 
 
 def requested_users(users: DataFrame, wanted: DataFrame) -> DataFrame:
