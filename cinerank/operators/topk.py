@@ -32,6 +32,8 @@ TOPK_SCHEMA = "user_id INT, rank INT, movie_id INT, score DOUBLE"
 DEFAULT_BLOCK_SIZE = 2_000_000
 # Score-matrix cells a task holds at once (users in a batch x movies in a block).
 DEFAULT_MAX_CELLS = 4_000_000
+# Buckets of movie ids for the first cut of per-cluster candidate lists.
+CUT_BUCKETS = 64
 
 
 def top_indices(scores: np.ndarray, k: int) -> np.ndarray:
@@ -274,8 +276,14 @@ def approx_top_k_per_user(
     partial = movies.mapInPandas(
         _centroid_scorer(bc, candidates, max_cells), "cluster INT, movie_id INT, cscore DOUBLE"
     )
-    w = Window.partitionBy("cluster").orderBy(F.desc("cscore"), F.asc("movie_id"))
-    best = partial.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= candidates)
+    # Two cuts keep every ranking group bounded however many movie partitions there are: first
+    # per (cluster, bucket of movie ids), then per cluster over at most CUT_BUCKETS lists.
+    order = [F.desc("cscore"), F.asc("movie_id")]
+    bucketed = partial.withColumn("_b", F.pmod(F.hash("movie_id"), F.lit(CUT_BUCKETS)))
+    w1 = Window.partitionBy("cluster", "_b").orderBy(*order)
+    cut = bucketed.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= candidates).drop("_r", "_b")
+    w2 = Window.partitionBy("cluster").orderBy(*order)
+    best = cut.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= candidates)
     # At most clusters x candidates rows, whatever the data size: safe to ship to every task.
     chosen = best.join(movies, "movie_id").select("cluster", "movie_id", "features").toArrow()
     cluster_of = chosen.column("cluster").to_numpy()
