@@ -107,3 +107,21 @@ def test_incremental_merge_equals_full_build(spark, test_data_dir, scratch):
     ingest.merge_landed_ratings(spark, f"{scratch}/t", lines.where(F.col("loaded_at") <= cut), f"{scratch}/q")
     merged = ingest.merge_landed_ratings(spark, f"{scratch}/t", lines.where(F.col("loaded_at") > cut), f"{scratch}/q")
     assert sorted(merged.collect()) == sorted(inputs.ratings_table(spark, d).collect())
+
+
+def test_fields_after_the_schema_are_ignored(spark):
+    lines = landed(spark, {"r.csv": ["1,2,3.5,100,extra", '1,3,"4.0","101","x,y",z'], "m.csv": ['6,"A, B","C""D",x,y']})
+    ratings = valid_rows(classify_rating_lines(lines.where("file = 'r.csv'")), RATING_COLUMNS).collect()
+    assert sorted((r.movie_id, r.rating, r.ts) for r in ratings) == [(2, 3.5, 100), (3, 4.0, 101)]
+    movies = valid_rows(classify_movie_lines(lines.where("file = 'm.csv'")), MOVIE_COLUMNS).collect()
+    assert [(m.movie_id, m.title, m.genres) for m in movies] == [(6, "A, B", 'C"D')]
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from cinerank.sources.landed import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide
