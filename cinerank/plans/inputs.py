@@ -30,9 +30,11 @@ def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored user factors as ``user_id INT, features ARRAY<FLOAT>``."""
-    df = spark.read.parquet(table_path(data_dir, "user_vectors"))
-    return df.select(F.col("user_id").cast("int").alias("user_id"), "features")
+    """Stored user factors ``user_id, features ARRAY<FLOAT>``.
+
+    The id keeps its stored type, so id filters reach the Parquet scan; scoring casts it to INT.
+    """
+    return spark.read.parquet(table_path(data_dir, "user_vectors")).select("user_id", "features")
 
 
 def movie_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
