@@ -97,3 +97,18 @@ def test_model_refresh_publishes_a_version_per_batch(spark, test_data_dir, scrat
         y = np.stack([items[m] for m in group["movie_id"]])
         r = group["rating"].to_numpy(dtype=float)
         assert np.allclose((y.T @ y + 0.1 * len(r) * np.eye(4)) @ users[uid], y.T @ r, atol=1e-4)
+
+
+def test_model_refresh_cadence_and_catch_up(spark, test_data_dir, scratch):
+    from cinerank.streaming import refresh
+
+    d = f"{test_data_dir}/sf0.001"
+    lines = inputs.rating_lines(spark, d)
+    files = sorted(r.file for r in lines.select("file").distinct().collect())
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "refresh")
+    _land(lines, landing, [[f] for f in files[:3]])
+    refresh.start_model_refresh(spark, landing, root, max_files_per_trigger=1, refit_every=2).awaitTermination()
+    assert [v.batch_id for v in refresh.model_versions(spark, root).collect()] == [1]
+    refresh.catch_up(spark, root)
+    refresh.catch_up(spark, root)
+    assert sorted(v.batch_id for v in refresh.model_versions(spark, root).collect()) == [1, 2]
