@@ -117,3 +117,11 @@ def test_approx_top_k_quality(spark, test_data_dir):
     counts = approx.groupBy("user_id").count().where("`count` <> 10").count()
     assert counts == 0
     assert approx.select("user_id").distinct().count() == users.count()
+
+
+def test_approx_top_k_on_tiny_input_with_a_zero_vector(spark, model):
+    users, movies = model
+    users = users.unionByName(vectors(spark, "user_id", {5: [0.0, 0.0]}))
+    approx = topk.approx_top_k_per_user(users, movies, 3, candidates=3).collect()
+    exact = topk.top_k_per_user(users, movies, 3).collect()
+    assert sorted(approx) == sorted(exact)
