@@ -32,9 +32,9 @@ def test_rating_stream_restart_equals_batch(spark, test_data_dir, scratch):
     groups = [[f] for f in reversed(files)]
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "ratings")
     _land(lines, landing, groups[:3])
-    stream_ingest.start_rating_ingest(spark, landing, root, max_files_per_trigger=1).awaitTermination()
+    stream_ingest.start_rating_ingest(spark, landing, root, max_files_per_trigger=1, compact_every=2).awaitTermination()
     _land(lines, landing, groups[3:], start=3)
-    stream_ingest.start_rating_ingest(spark, landing, root, max_files_per_trigger=2).awaitTermination()
+    stream_ingest.start_rating_ingest(spark, landing, root, max_files_per_trigger=2, compact_every=2).awaitTermination()
     got = sorted(stream_ingest.ratings_table(spark, root).collect())
     want = sorted(inputs.ratings_table(spark, d).collect())
     assert got == want
