@@ -142,3 +142,40 @@ def version_note(spark: SparkSession, root: str) -> str | None:
         return None
     row = manifest.orderBy(F.desc("version")).select("note").first()
     return row["note"] if row else None
+
+
+def current_contents(
+    spark: SparkSession, root: str, log_schema: str, fresh, merge, table: str = "table", log: str = "log"
+) -> DataFrame | None:
+    """Merge-on-read contents under ``root``: the newest compacted base (``root/<table>``) merged
+    with the batches committed to ``root/<log>`` after it. ``fresh(rows)`` builds contents from
+    batch rows alone, ``merge(base, rows)`` adds batch rows to a base; None if nothing exists."""
+    table_root = f"{root}/{table}"
+    base_batch = version_note(spark, table_root)
+    manifest = committed_batches(spark, f"{root}/{log}")
+    if manifest is None:
+        return read_table(spark, table_root) if base_batch is not None else None
+    if base_batch is not None:
+        manifest = manifest.where(F.col("batch_id") > int(base_batch))
+    # One row per logged batch: a small list, however large the batches are.
+    paths = [r["path"] for r in manifest.orderBy("batch_id").collect()]
+    if base_batch is None:
+        return fresh(spark.read.schema(log_schema).parquet(*paths)) if paths else None
+    base = read_table(spark, table_root)
+    if not paths:
+        return base
+    return merge(base, spark.read.schema(log_schema).parquet(*paths))
+
+
+def compact_batches(
+    spark: SparkSession, root: str, batch_id: int, log_schema: str, fresh, merge, sort_by, every: int,
+    table: str = "table", log: str = "log",
+) -> None:
+    """Publish a new compacted base every ``every`` batches, so readers of ``current_contents``
+    read a bounded number of batch folders; a replayed batch already compacted is skipped."""
+    base_batch = version_note(spark, f"{root}/{table}")
+    if base_batch is not None and (int(base_batch) >= batch_id or batch_id - int(base_batch) < every):
+        return
+    current = current_contents(spark, root, log_schema, fresh, merge, table, log)
+    if current is not None:
+        publish(current, f"{root}/{table}", sort_by=sort_by, note=str(batch_id))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.operators.topk import MovieBlocks
 from cinerank.plans.requests import answer_user_requests
-from cinerank.sources.stored import commit_batch, publish, read_batches, read_table
+from cinerank.sources.stored import commit_batch, compact_batches, current_contents, publish, read_table
 
 REQUESTS_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, path STRING"
 ANSWERS_SCHEMA = (
@@ -33,8 +33,13 @@ def start_request_replay(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     k: int = 10,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Start answering arriving request files; answers accumulate under ``root``."""
+    """Start answering arriving request files; answers accumulate under ``root``.
+
+    Every ``compact_every`` batches the answers so far are compacted into one table version,
+    so reading them touches a bounded number of batch folders.
+    """
     catalog_root = f"{root}/catalog"
     if not _has_table(spark, catalog_root):
         publish(movies.select("movie_id", "title", "genres"), catalog_root, sort_by=["movie_id"], cluster=True)
@@ -43,8 +48,12 @@ def start_request_replay(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         catalog = read_table(spark, catalog_root)
-        answers = answer_user_requests(batch, users, blocks, catalog, k)
-        commit_batch(answers, f"{root}/answers", batch_id)
+        answered = answer_user_requests(batch, users, blocks, catalog, k)
+        commit_batch(answered, f"{root}/answers", batch_id)
+        compact_batches(
+            spark, root, batch_id, ANSWERS_SCHEMA, _as_is, _append, None, compact_every,
+            table="answers_table", log="answers",
+        )
 
     reader = spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -62,9 +71,19 @@ def _has_table(spark: SparkSession, root: str) -> bool:
     return latest_version(spark, root) is not None
 
 
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _append(base: DataFrame, rows: DataFrame) -> DataFrame:
+    # Each batch is committed once and holds distinct requests, so a plain union is exact.
+    return base.unionByName(rows)
+
+
 def answers(spark: SparkSession, root: str) -> DataFrame:
-    """All answers committed so far."""
-    return read_batches(spark, f"{root}/answers", ANSWERS_SCHEMA)
+    """All answers committed so far: the compacted answers plus the batches after them."""
+    current = current_contents(spark, root, ANSWERS_SCHEMA, _as_is, _append, table="answers_table", log="answers")
+    return current if current is not None else spark.createDataFrame([], ANSWERS_SCHEMA)
 
 
 def stream_replay_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

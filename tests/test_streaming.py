@@ -64,9 +64,9 @@ def test_request_stream_answers_each_request_once(spark, test_data_dir, scratch)
     # Out-of-order arrival: the later half of the log lands first.
     _drop_file(reqs.where(F.col("request_id") % 2 == 1), landing, "a.parquet")
     args = (inputs.user_vectors(spark, d), inputs.movie_vectors(spark, d), inputs.movies_table(spark, d))
-    replay.start_request_replay(spark, landing, root, *args).awaitTermination()
+    replay.start_request_replay(spark, landing, root, *args, compact_every=1).awaitTermination()
     _drop_file(reqs.where(F.col("request_id") % 2 == 0), landing, "b.parquet")
-    replay.start_request_replay(spark, landing, root, *args).awaitTermination()
+    replay.start_request_replay(spark, landing, root, *args, compact_every=1).awaitTermination()
     got = sorted(replay.answers(spark, root).collect())
     assert got == sorted(replay_user_requests(spark, d).collect())
 
