@@ -112,3 +112,13 @@ def test_top_movie_ties_go_to_lower_id(spark):
     r = metrics.rating_matrix_stats(df).first()
     assert (r.top_movie_id, r.top_movie_share, r.n_users, r.n_movies) == (4, 0.4, 3, 3)
     assert r.density == pytest.approx(5 / 9)
+
+
+def test_movies_by_ids_short_and_long_lists(spark):
+    movies = spark.createDataFrame([(i, f"t{i}", None) for i in range(1, 50)], "movie_id INT, title STRING, genres STRING")
+    short = catalog.movies_by_ids(movies, [3, 3, 7, 999, None])
+    assert sorted(r.movie_id for r in short.collect()) == [3, 7]
+    long_ids = list(range(-5, catalog.IN_LIST_LIMIT + 10)) + [5, 5]
+    long = catalog.movies_by_ids(movies, long_ids)
+    assert sorted(r.movie_id for r in long.collect()) == list(range(1, 50))
+    assert catalog.movies_by_ids(movies, []).count() == 0
