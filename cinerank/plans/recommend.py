@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import recommendations as recs
 from cinerank.operators import topk
+from cinerank.operators.catalog import IN_LIST_LIMIT
 from cinerank.plans import inputs
 from cinerank.plans.ingest import MOVIES_TABLE_SQL
 from cinerank.session import scratch_location
@@ -54,7 +55,11 @@ def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_user_list(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None, k: int = DEFAULT_K) -> DataFrame:
     """Top-k lists with details for a cohort of users; repeats count once, unknown ids give none."""
     ids = sorted({int(u) for u in (user_ids if user_ids is not None else DEFAULT_COHORT)})
-    users = inputs.user_vectors(spark, data_dir).where(F.col("user_id").isin(ids))
+    vectors = inputs.user_vectors(spark, data_dir)
+    if len(ids) <= IN_LIST_LIMIT:
+        users = vectors.where(F.col("user_id").isin(ids))
+    else:
+        users = vectors.join(spark.createDataFrame([(i,) for i in ids], "user_id BIGINT"), "user_id", "left_semi")
     return recommendations_for_users(users, inputs.movie_vectors(spark, data_dir), inputs.movies_table(spark, data_dir), k)
 
 
