@@ -24,6 +24,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinerank.llm.textbatch import Texts, runs, split
 
@@ -213,7 +214,7 @@ codec_of = lru_cache(2)(PieceCodec)
 
 def encode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The kept columns and each text's ids, closed by the end id. A null text counts as empty."""
-    schema = df.select(*keep).schema.add(ids, "array<int>")
+    schema = df.select(*keep).schema.add(ids, T.ArrayType(T.IntegerType()))
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
