@@ -209,7 +209,10 @@ class PieceCodec:
         return out
 
 
-codec_of = lru_cache(2)(PieceCodec)
+@lru_cache(2)
+def codec_of(model: bytes) -> PieceCodec:
+    """The codec of a vocabulary, built once per Python process."""
+    return PieceCodec(model)
 
 
 def encode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
