@@ -10,8 +10,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinerank.llm import piece_codec
+from cinerank.llm import jaccard_join, piece_codec, suffix_dedup
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,3 +27,14 @@ def piece_model() -> bytes:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests show whether two runs agree."""
     return piece_codec.encoded_digests(read(spark, data_dir, "documents"), piece_model())
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 85 percent of their distinct four-word shingles."""
+    return jaccard_join.near_duplicate_groups(read(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere."""
+    left = suffix_dedup.without_repeats(read(spark, data_dir, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -33,7 +33,7 @@ NEVER = np.int32(2**31 - 1)
 #: A character that is no piece of its own has this number plus its codepoint as its symbol.
 NO_PIECE = 1 << 21
 LONGEST_ROW = 32
-DECODE_IDS = 500_000
+DECODE_IDS = 200_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

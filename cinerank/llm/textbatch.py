@@ -121,6 +121,24 @@ def split(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[in
         first = end
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches that are sorted by whole-number keys."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        columns = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys], 1)
+        cuts = np.r_[0, np.flatnonzero((columns[1:] != columns[:-1]).any(1)) + 1, len(columns)] if len(columns) else [0]
+        for first, end in zip(cuts[:-1], cuts[1:]):
+            key = columns[first].tolist()
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(first, end - first))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_texts(
     df: DataFrame, fn: Callable[[pa.RecordBatch, Texts], pa.RecordBatch | None], schema: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
