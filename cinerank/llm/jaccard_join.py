@@ -8,7 +8,7 @@ sets is lost, and equal sets are joined once.
    inequality excludes nothing. So the first pivots are single shingles: two sets within the radius
    share at least one of the few shingles that come first in a fixed order (most frequent last).
    Every such shingle is a region, named by its smallest member; regions with the same pivot merge.
-2. *Profiles.* Counts of a set's shingles in 256 parts of all shingles bound the difference of two
+2. *Profiles.* Counts of a set's shingles in some hundred parts of all shingles bound the difference of two
    sets from below. Members without any possible partner leave their region, before texts move.
 3. *Recursion.* Inside a region, distant pivots create Voronoi cells. A set also enters the cell of
    another pivot when that one is at most twice the radius farther than its own (triangle
@@ -33,7 +33,8 @@ from cinerank.llm.graph import connected_components
 from cinerank.llm.textbatch import Texts, map_texts, mix, runs, sorted_groups
 from cinerank.session import scratch_location
 
-PARTS = 256
+#: Parts of all shingles that a profile counts; sets of LONG shingles or more have the finer one too.
+PARTS, LONG, FINE_PARTS = 256, 4096, 2048
 #: Documents sampled to learn which shingles are frequent, and how many of these to put last. They
 #: only set the order of the shingles: the result is the same for any order.
 ORDER_SAMPLE, ORDER_SHINGLES = 20_000, 100_000
@@ -99,7 +100,11 @@ def signatures(docs: DataFrame, width: int, percent: int, last: np.ndarray) -> D
         owner = np.repeat(np.arange(len(texts), dtype=np.uint16 if len(texts) < 1 << 16 else np.int64), size)
         sums = [np.r_[np.uint64(0), np.cumsum(mix(code ^ np.uint64(salt)))] for salt in (1, 2)]
         prints = [(x[ends] - x[ends - size]).view(np.int64) for x in sums]
-        profile = np.bincount(owner.astype(np.int64) * PARTS + (code & np.uint64(PARTS - 1)).astype(np.int64), minlength=len(texts) * PARTS)
+        part = (code & np.uint64(FINE_PARTS - 1)).astype(np.int64)
+        coarse = np.minimum(np.bincount(owner.astype(np.int64) * PARTS + part % PARTS, minlength=len(texts) * PARTS), 255).astype(np.uint8)
+        profile = [row.tobytes() for row in coarse.reshape(-1, PARTS)]
+        for i in np.flatnonzero(size >= LONG).tolist():
+            profile[i] = np.minimum(np.bincount(part[ends[i] - size[i] : ends[i]], minlength=FINE_PARTS), 255).astype(np.uint8).tobytes()
         rank = code >> np.uint64(1)
         if len(last):
             at = np.minimum(np.searchsorted(last_sorted, code), len(last) - 1)
@@ -112,7 +117,7 @@ def signatures(docs: DataFrame, width: int, percent: int, last: np.ndarray) -> D
             rows.column(1),
             pa.array(size, pa.int64()),
             *map(pa.array, prints),
-            pa.FixedSizeBinaryArray.from_buffers(pa.binary(PARTS), len(texts), [None, pa.py_buffer(np.minimum(profile, 255).astype(np.uint8))]).cast(pa.binary()),
+            pa.array(profile, pa.binary()),
             pa.ListArray.from_arrays(np.r_[0, np.cumsum(leading)].astype(np.int32), code[order][chosen].view(np.int64)),
         ]
         return pa.record_batch(columns, ["doc_id", "n_shingles", "print_a", "print_b", "profile", "leading"])
@@ -120,19 +125,23 @@ def signatures(docs: DataFrame, width: int, percent: int, last: np.ndarray) -> D
     return map_texts(docs, sign, "doc_id long, n_shingles long, print_a long, print_b long, profile binary, leading array<long>")
 
 
-def possible_partners(size: np.ndarray, profile: np.ndarray, percent: int) -> np.ndarray:
+def possible_partners(size: np.ndarray, profiles: list[bytes], percent: int) -> np.ndarray:
     """Which sets may link to another one of them, judged by sizes and profiles."""
     order = np.argsort(size, kind="stable")
-    size, profile = size[order], profile[order].astype(np.int16)
+    size = size[order]
+    profiles = [np.frombuffer(profiles[i], np.uint8) for i in order.tolist()]
+    first_long = int(np.searchsorted(size, LONG))
+    fine = np.array(profiles[first_long:], np.int16).reshape(-1, FINE_PARTS)
+    coarse = np.concatenate([np.array(profiles[:first_long], np.int16).reshape(-1, PARTS), fine.reshape(-1, FINE_PARTS // PARTS, PARTS).sum(1)])
     found = np.zeros(len(size), bool)
     last = np.searchsorted(size, size * 100 // percent, "right")
-    for i in range(len(size) - 1):
-        if last[i] > i + 1:
-            other = slice(i + 1, last[i])
-            apart = np.abs(profile[other] - profile[i]).sum(1, dtype=np.int64)
-            near = apart * (100 + percent) <= (100 - percent) * (size[other] + size[i])
-            found[other] |= near
-            found[i] |= near.any()
+    for i in np.flatnonzero(last > np.arange(1, len(size) + 1)).tolist():
+        # No later set is smaller, so a long one is compared with long ones only.
+        profile, skip = (fine, first_long) if i >= first_long else (coarse, 0)
+        apart = np.abs(profile[i + 1 - skip : last[i] - skip] - profile[i - skip]).sum(1, dtype=np.int64)
+        near = apart * (100 + percent) <= (100 - percent) * (size[i + 1 : last[i]] + size[i])
+        found[i + 1 : last[i]] |= near
+        found[i] |= near.any()
     out = np.empty(len(size), bool)
     out[order] = found
     return out
@@ -233,8 +242,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     def keep_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for region in sorted_groups(batches, ["region"]):
-            profile = np.frombuffer(b"".join(region.column("profile").to_pylist()), np.uint8).reshape(-1, PARTS)
-            near = possible_partners(region.column("n_shingles").to_numpy(), profile, percent)
+            near = possible_partners(region.column("n_shingles").to_numpy(), region.column("profile").to_pylist(), percent)
             if near.any():
                 yield from region.select(["region", "doc_id", "n_shingles"]).filter(pa.array(near)).to_batches()
 

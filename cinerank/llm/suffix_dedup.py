@@ -126,6 +126,8 @@ def repeated_offsets(contexts: list[bytes], lead: np.ndarray, windows: np.ndarra
         run_ahead[sorted_ahead] = np.cumsum(shared_ahead < length - offset)
         run_back[sorted_back] = np.cumsum(shared_back < offset) if offset else 0
         here = np.flatnonzero((lead >= offset) & (lead - windows < offset))
+        if not len(here):
+            continue
         key = run_ahead[here] * (n + 1) + run_back[here]
         order = np.argsort(key)
         same = key[order][1:] == key[order][:-1]
@@ -194,8 +196,10 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = _keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     find_segments(docs, length).write.parquet(f"{folder}/segments")
     every = spark.read.parquet(f"{folder}/segments")
-    repeated = every.groupBy("core").count().where("count > 1").drop("count")
-    every.join(repeated, "core").write.parquet(f"{folder}/repeated")
+    # Stored first, so that the join deals both sides anew and can split an anchor that a third of
+    # all texts share.
+    every.groupBy("core").count().where("count > 1").select("core").write.parquet(f"{folder}/cores")
+    every.join(spark.read.parquet(f"{folder}/cores"), "core").write.parquet(f"{folder}/repeated")
     found = spark.read.parquet(f"{folder}/repeated")
 
     kinds = found.groupBy(*SAME).agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "windows")).alias("sample"))
@@ -233,21 +237,25 @@ def merge_spans(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first[new], reach[np.r_[new[1:], True]] if len(first) else reach
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """doc_id, kept (the bytes left of each text), n_bytes, n_removed and n_spans of every document."""
+def without_repeats(docs: DataFrame, length: int = 400, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The kept columns, left (the remaining bytes), n_bytes, n_removed and n_spans of every document."""
+    counts = ["n_bytes", "n_removed", "n_spans"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
+            for text, spans in zip(batch.column(0), batch.column(1)):
                 data = (text.as_py() or "").encode()
                 pairs = np.array([(s["first"], s["end"]) for s in spans.as_py() or ()], np.int64).reshape(-1, 2)
                 first, end = merge_spans(pairs[:, 0], pairs[:, 1])
                 rest = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*first.tolist(), len(data)]))
                 out.append((rest, len(data), len(data) - len(rest), len(first)))
-            kept, *numbers = zip(*out) if out else ((), (), (), ())
-            yield pa.record_batch([batch.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array(n, pa.int64()) for n in numbers)], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    keyed = _keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    marked = keyed.join(repeated_spans(docs, length), list(KEY), "left")
-    return marked.select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+            left, *numbers = zip(*out) if out else ((), (), (), ())
+            yield pa.record_batch([*batch.columns[2:], pa.array(left, pa.binary()), *(pa.array(n, pa.int64()) for n in numbers)], [*keep, "left", *counts])
+
+    places = repeated_spans(docs, length).select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
+    own_place = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
+    schema = docs.select(*keep).schema.add("left", "binary")
+    for name in counts:
+        schema = schema.add(name, "long")
+    return docs.join(places, own_place, "left").select("text", "_spans", *(docs[c] for c in keep)).mapInArrow(cut, schema)
