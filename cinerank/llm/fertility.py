@@ -23,9 +23,10 @@ from cinerank.session import scratch_location
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
-#: How far each figure's band reaches below and above the median, in distances to the quartiles.
+#: How far each figure's band reaches below and above the median, in distances to the quartiles, and
+#: the least such distance, so that a figure which hardly varies still has a band.
 #: Texts in two languages have high entropy, so that side is wide.
-BANDS = {"chars_per_token": (8, 15), "byte_share": (10, 10), "entropy": (3.5, 25)}
+BANDS = {"chars_per_token": (8, 15, 0.02), "byte_share": (10, 10, 0.003), "entropy": (3.5, 25, 0.1)}
 FIGURES = tuple(BANDS)
 #: Shorter texts, and bands set from fewer texts, tell nothing.
 LEAST_TOKENS, LEAST_TEXTS = 50, 50
@@ -139,9 +140,8 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
     keys = ["group", "length_class"]
     bands = measured.where(F.col("n_tokens") >= LEAST_TOKENS).groupBy(*keys).agg(F.count("*").alias("texts"), *marks).where(F.col("texts") >= LEAST_TEXTS)
     inside = F.lit(True)
-    for c, (below, above) in BANDS.items():
+    for c, (below, above, least) in BANDS.items():
         low, middle, high = (F.col(f"{c}_marks")[i] for i in range(3))
-        least = 0.003  # so that a figure which hardly varies still has a band
         inside &= F.col(c).between(middle - below * F.greatest(middle - low, F.lit(least)), middle + above * F.greatest(high - middle, F.lit(least)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     told = (F.col("n_tokens") >= LEAST_TOKENS) & F.col("texts").isNotNull()

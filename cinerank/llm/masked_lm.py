@@ -93,9 +93,9 @@ class Network:
         miss = np.exp(logs)
         miss[np.arange(len(seen)), self.word_class[seen[:, -1]]] -= 1
         back = (miss @ self.outputs.T) * (1 - hidden**2)
-        self.outputs -= speed * (hidden.T @ miss) / len(seen)
+        self.outputs -= speed * (hidden.T @ miss) / np.sqrt(len(seen))
         self.bias -= speed * miss.mean(0)
-        step = (-speed * 20 / len(seen) * back).astype(np.float32)
+        step = (-speed / 10 * back).astype(np.float32)
         for place in range(len(PLACES)):
             np.add.at(self.inputs[place], seen[:, place], step)
 
@@ -130,7 +130,7 @@ def sampled_windows(docs: DataFrame, one_in: int) -> DataFrame:
     return map_texts(docs, choose, "windows binary", keep=())
 
 
-def train_round(examples: DataFrame, network: Network, speed: float, batch: int = 1024) -> Network:
+def train_round(examples: DataFrame, network: Network, speed: float, batch: int = 256) -> Network:
     """Train a copy of the network on each partition's windows; return their weighted mean."""
     shared = examples.sparkSession.sparkContext.broadcast(network)
 
@@ -161,14 +161,14 @@ def train_round(examples: DataFrame, network: Network, speed: float, batch: int
     return network.with_numbers(np.frombuffer(b"".join(rows.column("numbers").to_pylist()))) if len(rows) else network
 
 
-def train(docs: DataFrame, one_in: int = 20, rounds: int = 3) -> Network:
+def train(docs: DataFrame, one_in: int = 20, rounds: int = 2) -> Network:
     """Train on one window in so many of every document."""
     spark = docs.sparkSession
     path = scratch_location(spark, "windows")
     sampled_windows(docs, one_in).write.parquet(path)
     network = Network.start(word_counts(docs))
     for done in range(rounds):
-        network = train_round(spark.read.parquet(path), network, speed=0.5 / (1 + done))
+        network = train_round(spark.read.parquet(path), network, speed=1 / (2 + done))
     return network
 
 
@@ -179,7 +179,7 @@ def pseudo_likelihood(docs: DataFrame, network: Network, keep: tuple[str, ...] =
     def judge(rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         seen = windows(texts)
         n = texts.per_text(texts.words[0])
-        total = np.bincount(np.repeat(np.arange(len(texts)), n), shared.value.log_probabilities(seen), len(texts))
+        total = np.bincount(np.repeat(np.arange(len(texts)), n), shared.value.log_probabilities(seen), len(texts)).astype(float)
         return pa.record_batch([*rows.columns[1:], pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)], [*keep, "n_words", "log_likelihood", "mean_log_likelihood"])
 
     schema = docs.select(*keep).schema.add("n_words", "long").add("log_likelihood", "double").add("mean_log_likelihood", "double")

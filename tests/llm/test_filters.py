@@ -69,10 +69,10 @@ def test_garbled_text_leaves_its_languages_bands(spark):
     """The garbled text is made up: bytes that stand for no word of any language."""
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     rng = random.Random(9)
-    garbled = " ".join("".join(chr(rng.randrange(0x13A0, 0x13F0)) for _ in range(6)) for _ in range(60))
-    texts = [prose(rng, 200, 5000) for _ in range(80)] + [garbled]
+    garbled = " ".join("".join(chr(rng.randrange(0x13A0, 0x13F0)) for _ in range(6)) for _ in range(30))
+    texts = [prose(rng, rng.randint(100, 400), 5000) for _ in range(300)] + [garbled]
     kept = [r.kept for r in fertility.judge_quality(table(spark, texts), model).orderBy("doc_id").collect()]
-    assert kept == [True] * 80 + [False]
+    assert kept == [True] * 300 + [False]
 
 
 @pytest.fixture(scope="module")

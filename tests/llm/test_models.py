@@ -50,7 +50,7 @@ def test_rates_meet_the_targets(spark):
         labels.append((i, kind if i < 400 else None))
     docs = table(spark, texts + ODD_TEXTS)
     shares = {"news": 0.3, "code": 0.6, "chat": 0.1}
-    rows = mixing.mix(docs, spark.createDataFrame(labels, "doc_id long, domain string"), shares, growth=2.0).collect()
+    rows = mixing.mix(docs, spark.createDataFrame(labels, "doc_id long, domain string"), shares, growth=1.5).collect()
     assert len(rows) == len(texts) + len(ODD_TEXTS)
     assert np.mean([r.domain == ["news", "news", "code", "chat"][r.doc_id % 4] for r in rows if 400 <= r.doc_id < 600]) > 0.97
     got = sum(r.rate * r.n_tokens * np.array(r.posteriors) for r in rows)
