@@ -25,13 +25,22 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+# The first four CSV fields of a line, each with the comma after it.
+FIRST_FIELDS_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^,]*+)(?:,|\z)){0,4}'
+# The CSV parser refuses lines of more than 20,480 fields; a line this short cannot have as many.
+SURELY_FEW_FIELDS = 20_000
+
+
 def csv_fields(line: Column | str, names: list[str]) -> Column:
     """Split a CSV line into a struct of string fields named ``names``.
 
-    Missing or empty fields are null; quotes are removed and doubled quotes undone.
+    Missing or empty fields are null; quotes are removed and doubled quotes undone. At most four
+    fields can be named; a long line is cut behind them, so junk of any length parses.
     """
     schema = ", ".join(f"`{n}` STRING" for n in names)
-    return F.from_csv(F.col(line) if isinstance(line, str) else line, schema, CSV_OPTIONS)
+    text = F.col(line) if isinstance(line, str) else line
+    cut = F.when(F.length(text) > SURELY_FEW_FIELDS, F.regexp_extract(text, FIRST_FIELDS_PATTERN, 0)).otherwise(text)
+    return F.from_csv(cut, schema, CSV_OPTIONS)
 
 
 def is_integer_text(text: Column) -> Column:

@@ -45,3 +45,15 @@ def test_typed_values(spark):
     assert got["12.5"][2] == 12.5 and got["1e3"][2] == 1000.0 and got[".5"][2] == 0.5 and got["4."][2] == 4.0
     for t in ["NaN", "Infinity", "-Infinity", "1e999", "0x1F", " 12", ""]:
         assert got[t][2] is None
+
+
+def test_lines_of_any_length_parse(spark):
+    """Made-up junk: far more commas or quotes than a CSV parser takes."""
+    from cinerank.sources.landed import classify_rating_lines
+
+    lines = ["x" + "," * 30_000, "1,2,3.5,1500000000" + "," * 30_000, '1,"' + '""' * 30_000 + '",3,4', "7" * 40_000]
+    rows = spark.createDataFrame([("f", i, None, line) for i, line in enumerate(lines)], "file STRING, line_no INT, loaded_at TIMESTAMP, line STRING")
+    found = classify_rating_lines(rows).orderBy("line_no").collect()
+    assert [r.status for r in found] == ["dropped", "valid", "rejected", "rejected"]
+    assert (found[1].user_id, found[1].movie_id, found[1].rating, found[1].ts) == (1, 2, 3.5, 1500000000)
+    assert found[0].line == lines[0]
