@@ -16,8 +16,8 @@ def parse_movie_id(id_text: str) -> int | None:
     """The id named by caller text: ASCII digits only, fitting 32 bits ('007' is 7); else None."""
     if not isinstance(id_text, str) or not re.fullmatch(r"[0-9]+", id_text, flags=re.ASCII):
         return None
-    value = int(id_text)
-    return value if value <= INT32_MAX else None
+    digits = id_text.lstrip("0") or "0"
+    return int(digits) if len(digits) <= 10 and int(digits) <= INT32_MAX else None
 
 
 def movie_by_id(movies: DataFrame, id_text: str) -> DataFrame:
@@ -32,24 +32,11 @@ def movie_by_id(movies: DataFrame, id_text: str) -> DataFrame:
     return cols.where(F.col("movie_id") == F.lit(movie_id)).limit(1)
 
 
-# Lists up to this long become an IN filter; longer ones a semi-join with a small table.
-IN_LIST_LIMIT = 10_000
-
-
 def movies_by_ids(movies: DataFrame, ids: list[int]) -> DataFrame:
-    """Catalog rows for a list of ids; repeats give one row, unknown ids none.
-
-    A short list becomes an ``IN`` filter that Parquet scans can use; a long one is joined as a
-    table, so the plan does not carry a huge literal.
-    """
+    """Catalog rows for a list of ids; repeats give one row, unknown ids none."""
     wanted = sorted({int(i) for i in ids if i is not None and -(2**31) <= int(i) <= INT32_MAX})
-    cols = movies.select("movie_id", "title", "genres")
-    if not wanted:
-        return cols.where(F.lit(False))
-    if len(wanted) <= IN_LIST_LIMIT:
-        return cols.where(F.col("movie_id").isin(wanted))
     listed = movies.sparkSession.createDataFrame([(i,) for i in wanted], "movie_id INT")
-    return cols.join(listed, "movie_id", "left_semi")
+    return movies.select("movie_id", "title", "genres").join(listed, "movie_id", "left_semi")
 
 
 def movies_as_json(movies: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """Per-user top-k movies from a factor model.
 
 Exact ranking (``top_k_per_user``)
-    Every user must meet every movie, so movies are shipped to the user partitions in blocks of
-    at most ``block_size`` rows (a broadcast of checked, bounded size). Each task scores a batch
-    of users against the block with one matrix product and keeps only the k best per user, so
-    no user x movie pair is ever materialised as a row or shuffled. With more than one block, the
-    per-block winners (k per user per block) are merged with one ranking pass per user.
+    Every user must meet every movie. Users and movies are packed into blocks of bounded size, each
+    one row, and every user block meets every movie block. A task scores such a pair with one matrix
+    product and keeps the k best movies per user, so no user x movie pair ever becomes a row; the
+    lists of a user's blocks are merged at the end. No factor passes through the driver.
     Ties in score go to the lower movie_id.
 
 Approximate ranking (``approx_top_k_per_user``)
@@ -20,16 +19,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import dot
-from cinerank.sources.landed import spread
 
 TOPK_SCHEMA = "user_id INT, rank INT, movie_id INT, score DOUBLE"
 
-# Upper bound on movies shipped to every task at once: 2M x rank-4 doubles is about 80 MB.
-DEFAULT_BLOCK_SIZE = 2_000_000
+# Vectors per block: at rank 4, a movie block holds about 4 MB.
+USER_BLOCK, MOVIE_BLOCK = 8_192, 100_000
+# Groups that movie blocks are dealt to; each user block goes to every group.
+MOVIE_GROUPS = 8
 # Score-matrix cells a task holds at once (users in a batch x movies in a block).
 DEFAULT_MAX_CELLS = 4_000_000
 # Buckets of movie ids for the first cut of per-cluster candidate lists.
@@ -58,46 +59,6 @@ def top_indices(scores: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(cols, order, axis=1)
 
 
-def _block_scorer(broadcast_block, k: int, max_cells: int):
-    """mapInPandas function: score user batches against one broadcast movie block."""
-
-    def score(batches):
-        ids, mat = broadcast_block.value
-        n = len(ids)
-        kk = min(k, n)
-        step = max(1, max_cells // max(n, 1))
-        for pdf in batches:
-            if pdf.empty or n == 0:
-                continue
-            users = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            uid = pdf["user_id"].to_numpy().astype(np.int32)
-            for start in range(0, len(users), step):
-                s = users[start : start + step] @ mat.T + 0.0
-                cols = top_indices(s, kk)
-                rows = len(s)
-                yield pd.DataFrame(
-                    {
-                        "user_id": np.repeat(uid[start : start + rows], kk),
-                        "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), rows),
-                        "movie_id": ids[cols].reshape(-1).astype(np.int32),
-                        "score": np.take_along_axis(s, cols, axis=1).reshape(-1),
-                    }
-                )
-
-    return score
-
-
-def _collect_block(movies: DataFrame):
-    """A bounded block of movie vectors as (ids ascending, matrix) for broadcasting.
-
-    Fetched as Arrow record batches, whatever the session's pandas-conversion settings.
-    """
-    table = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features").toArrow()
-    ids, mat = _arrow_vectors(table)
-    order = np.argsort(ids, kind="stable")
-    return ids[order], mat[order]
-
-
 def _arrow_vectors(table):
     """(movie ids, float64 matrix) from an Arrow table with ``movie_id`` and ``features``."""
     ids = table.column("movie_id").to_numpy().astype(np.int64)
@@ -121,55 +82,69 @@ def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-class MovieBlocks:
-    """Movie factors prepared for exact scoring: bounded blocks, each broadcast once.
+def _blocks(vectors: DataFrame, key: str, size: int) -> DataFrame:
+    """Pack vectors into rows of at most ``size``: ``ids`` ascending and ``matrix``, as bytes."""
+
+    def pack(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                ids, mat = _arrow_vectors(pa.Table.from_batches([batch.slice(start, size)]).rename_columns(["movie_id", "features"]))
+                order = np.argsort(ids, kind="stable")
+                columns = [pa.array([x[order].tobytes()], pa.binary()) for x in (ids, mat)]
+                yield pa.RecordBatch.from_arrays(columns, ["ids", "matrix"])
+
+    return vectors.select(F.col(key).cast("int"), "features").mapInArrow(pack, "ids BINARY, matrix BINARY")
 
-    Build it once and score many user sets with it (for example, one per streaming batch)
-    without shipping the movies again.
-    """
 
-    def __init__(self, movies: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE):
-        sc = movies.sparkSession.sparkContext
-        movies = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features")
-        # Fetching one row past the bound proves the catalog fits in one block, in a single job.
-        first = _collect_block(movies.limit(block_size + 1))
-        if len(first[0]) <= block_size:
-            self.blocks = [sc.broadcast(first)]
-            return
-        n_blocks = -(-movies.count() // block_size) + 1  # hash blocks are uneven: leave headroom
-        keyed = movies.withColumn("_block", F.pmod(F.hash("movie_id"), F.lit(n_blocks)))
-        self.blocks = [
-            sc.broadcast(_collect_block(keyed.where(F.col("_block") == b).drop("_block"))) for b in range(n_blocks)
-        ]
-
-    def top_k(self, users: DataFrame, k: int = 10, max_cells: int = DEFAULT_MAX_CELLS) -> DataFrame:
-        if k < 1:
-            raise ValueError("k must be at least 1")
-        users = spread(users.select(F.col("user_id").cast("int").alias("user_id"), "features"))
-        parts = [users.mapInPandas(_block_scorer(b, k, max_cells), TOPK_SCHEMA) for b in self.blocks]
-        if len(parts) == 1:
-            return parts[0]
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        return rank_candidates(merged, k)
+def _pair_scorer(k: int, max_cells: int):
+    """mapInPandas function: the k best movies of a movie block for each user of a user block."""
+
+    def score(batches):
+        for pdf in batches:
+            for user_ids, users, movie_ids, movies in pdf.itertuples(index=False):
+                uid, ids = np.frombuffer(user_ids, np.int64), np.frombuffer(movie_ids, np.int64)
+                users, mat = np.frombuffer(users).reshape(len(uid), -1), np.frombuffer(movies).reshape(len(ids), -1)
+                kk = min(k, len(ids))
+                step = max(1, max_cells // len(ids))
+                for start in range(0, len(uid), step):
+                    s = users[start : start + step] @ mat.T + 0.0
+                    cols = top_indices(s, kk)
+                    yield pd.DataFrame(
+                        {
+                            "user_id": np.repeat(uid[start : start + step], kk).astype(np.int32),
+                            "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(s)),
+                            "movie_id": ids[cols].reshape(-1).astype(np.int32),
+                            "score": np.take_along_axis(s, cols, axis=1).reshape(-1),
+                        }
+                    )
+
+    return score
 
 
 def top_k_per_user(
     users: DataFrame,
-    movies,
+    movies: DataFrame,
     k: int = 10,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    user_block: int = USER_BLOCK,
+    movie_block: int = MOVIE_BLOCK,
     max_cells: int = DEFAULT_MAX_CELLS,
 ) -> DataFrame:
     """Exact top-k: for each user, the k movies with the highest dot-product score.
 
-    ``users(user_id, features)``; ``movies(movie_id, features)`` or prepared ``MovieBlocks``.
-    Returns ``user_id, rank, movie_id, score``; every user gets min(k, number of movies) rows
-    and already-rated movies are not excluded.
+    ``users(user_id, features)``; ``movies(movie_id, features)``. Returns ``user_id, rank,
+    movie_id, score``; every user gets min(k, number of movies) rows and already-rated movies are
+    not excluded.
     """
-    blocks = movies if isinstance(movies, MovieBlocks) else MovieBlocks(movies, block_size)
-    return blocks.top_k(users, k, max_cells)
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    movie_blocks = _blocks(movies, "movie_id", movie_block).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(MOVIE_GROUPS)))
+    # As many tasks as there are user blocks: a user block's work is the whole catalog.
+    spread = users.select("user_id", "features").repartition(users.count() // user_block + 1)
+    user_blocks = _blocks(spread, "user_id", user_block).select(
+        F.col("ids").alias("user_ids"), F.col("matrix").alias("users"), F.explode(F.array(*(F.lit(g).cast("bigint") for g in range(MOVIE_GROUPS)))).alias("group")
+    )
+    pairs = user_blocks.join(movie_blocks, "group").select("user_ids", "users", "ids", "matrix")
+    return rank_candidates(pairs.mapInPandas(_pair_scorer(k, max_cells), TOPK_SCHEMA), k)
 
 
 def _unit(features):
@@ -261,7 +236,7 @@ def approx_top_k_per_user(
         raise ValueError("candidates must be at least k")
     spark = users.sparkSession
     sc = spark.sparkContext
-    users = spread(users.select(F.col("user_id").cast("int").alias("user_id"), "features"))
+    users = users.select(F.col("user_id").cast("int").alias("user_id"), "features")
     movies = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "features")
 
     # 1. Cluster user directions (a user's ranking depends only on its direction).

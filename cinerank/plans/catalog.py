@@ -16,21 +16,20 @@ DEFAULT_ID_TEXT = "0042"
 DEFAULT_IDS = [1, 2, 2, 3, 7, 42, 2147483647]
 
 
-def movie_by_id(spark: SparkSession, data_dir: str, id_text: str = DEFAULT_ID_TEXT) -> DataFrame:
+def movie_by_id(spark: SparkSession, data_dir: str, id_text: str = DEFAULT_ID_TEXT, warehouse: str | None = None) -> DataFrame:
     """The movie named by the caller's id text ('007' is movie 7); no rows if invalid or unknown."""
-    return catalog.movie_by_id(inputs.movies_table(spark, data_dir), id_text)
+    return catalog.movie_by_id(inputs.current_movies(spark, data_dir, warehouse), id_text)
 
 
-def movies_by_ids(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> DataFrame:
+def movies_by_ids(spark: SparkSession, data_dir: str, ids: list[int] | None = None, warehouse: str | None = None) -> DataFrame:
     """Catalog details for a list of ids, as used to decorate recommendation lists."""
-    return catalog.movies_by_ids(inputs.movies_table(spark, data_dir), ids if ids is not None else DEFAULT_IDS)
+    return catalog.movies_by_ids(inputs.current_movies(spark, data_dir, warehouse), ids if ids is not None else DEFAULT_IDS)
 
 
 def movies_as_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the catalog as JSON lines (one ``{movieId, title, genres}`` per movie)."""
     exported = catalog.movies_as_json(inputs.movies_table(spark, data_dir))
-    path = write_json_lines(exported, out_dir or scratch_location(spark, "movies-json"))
-    return spark.read.schema("movie_id INT, json STRING").json(path)
+    return write_json_lines(exported, out_dir or scratch_location(spark, "movies-json"))
 
 
 # Reference SQL (DuckDB) of the catalog jobs with their default parameters.

@@ -15,12 +15,20 @@ from cinerank.sources.landed import (
     read_lines,
     valid_rows,
 )
+from cinerank.sources.stored import read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path to read the table at as a stream, be it one file or a folder of files.
+
+    A stream's source must be a folder or a pattern; this pattern matches the table's own name."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, table_path(data_dir, "movie_lines"))
 
@@ -71,6 +79,16 @@ def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(valid_rows(classified, RATING_COLUMNS))
 
 
+def current_ratings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The ratings table stored in ``warehouse``; without one, derived from the landed lines."""
+    return read_table(spark, f"{warehouse}/ratings") if warehouse else ratings_table(spark, data_dir)
+
+
+def current_movies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The movies table stored in ``warehouse``; without one, derived from the landed lines."""
+    return read_table(spark, f"{warehouse}/movies") if warehouse else movies_table(spark, data_dir)
+
+
 def movies_table(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
     """The keyed movies table ``movie_id, title, genres`` plus the winner's provenance."""
     classified = classify_movie_lines(movie_lines(spark, data_dir))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import recommendations as recs
 from cinerank.operators import topk
-from cinerank.operators.catalog import IN_LIST_LIMIT
 from cinerank.plans import inputs
 from cinerank.plans.ingest import MOVIES_TABLE_SQL
 from cinerank.session import scratch_location
@@ -18,11 +17,8 @@ DEFAULT_K = 10
 DEFAULT_COHORT = [1, 2, 2, 3, 5, 8, 13, 2147483647]
 
 
-def recommendations_for_users(users: DataFrame, movie_vectors, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Top-k lists of ``users`` with catalog details; ranks keep gaps where a movie is unknown.
-
-    ``movie_vectors`` is a DataFrame of movie factors or prepared ``topk.MovieBlocks``.
-    """
+def recommendations_for_users(users: DataFrame, movie_vectors: DataFrame, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Top-k lists of ``users`` with catalog details; ranks keep gaps where a movie is unknown."""
     return recs.with_catalog(topk.top_k_per_user(users, movie_vectors, k), movies)
 
 
@@ -41,7 +37,9 @@ def recommendation_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return recs.first_n(top_k_per_user(spark, data_dir), n)
+    """The first n rows by user and rank. Every user has a list, so n users at most are scored."""
+    first_users = inputs.user_vectors(spark, data_dir).orderBy("user_id").limit(n)
+    return recs.first_n(topk.top_k_per_user(first_users, inputs.movie_vectors(spark, data_dir)), n)
 
 
 def recommendation_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +50,19 @@ def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.explode_sets(recommendation_sets(spark, data_dir))
 
 
-def recommend_for_user_list(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None, k: int = DEFAULT_K) -> DataFrame:
+def recommend_for_user_list(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None, k: int = DEFAULT_K, warehouse: str | None = None) -> DataFrame:
     """Top-k lists with details for a cohort of users; repeats count once, unknown ids give none."""
     ids = sorted({int(u) for u in (user_ids if user_ids is not None else DEFAULT_COHORT)})
-    vectors = inputs.user_vectors(spark, data_dir)
-    if len(ids) <= IN_LIST_LIMIT:
-        users = vectors.where(F.col("user_id").isin(ids))
-    else:
-        users = vectors.join(spark.createDataFrame([(i,) for i in ids], "user_id BIGINT"), "user_id", "left_semi")
-    return recommendations_for_users(users, inputs.movie_vectors(spark, data_dir), inputs.movies_table(spark, data_dir), k)
+    listed = spark.createDataFrame([(i,) for i in ids], "user_id BIGINT")
+    users = inputs.user_vectors(spark, data_dir).join(listed, "user_id", "left_semi")
+    return recommendations_for_users(users, inputs.movie_vectors(spark, data_dir), inputs.current_movies(spark, data_dir, warehouse), k)
 
 
-def recommend_for_user_fixed(spark: SparkSession, data_dir: str, user_id: int = 1, k: int = DEFAULT_K) -> DataFrame:
+def recommend_for_user_fixed(
+    spark: SparkSession, data_dir: str, user_id: int = 1, k: int = DEFAULT_K, warehouse: str | None = None
+) -> DataFrame:
     """One user's top-k movies with title and genres; ``k`` is a list length, never a user id."""
-    return recommend_for_user_list(spark, data_dir, [user_id], k)
+    return recommend_for_user_list(spark, data_dir, [user_id], k, warehouse)
 
 
 def all_user_recommendations(spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = DEFAULT_K) -> DataFrame:
@@ -82,8 +79,7 @@ def recommendations_as_json(spark: SparkSession, data_dir: str, out_dir: str | N
     decorated = recommendations_for_users(
         inputs.user_vectors(spark, data_dir), inputs.movie_vectors(spark, data_dir), inputs.movies_table(spark, data_dir)
     )
-    path = write_json_lines(recs.recommendations_json(decorated), out_dir or scratch_location(spark, "recommendations-json"))
-    return spark.read.schema("user_id INT, json STRING").json(path)
+    return write_json_lines(recs.recommendations_json(decorated), out_dir or scratch_location(spark, "recommendations-json"))
 
 
 # Reference SQL (DuckDB) of the recommendation jobs with their default parameters. This SQL

@@ -15,40 +15,27 @@ def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_requests(inputs.api_requests(spark, data_dir)).select("request_id", "route", "target_id")
 
 
-# Up to this many distinct requested users are looked up with an IN filter that reaches the
-# vector scan (row groups of a table sorted by user_id are skipped); more use a semi-join.
-LOOKUP_LIMIT = 1_000
-
-
-def requested_users(users: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``users`` whose user_id is in ``wanted`` (one column ``user_id``)."""
-    few = wanted.limit(LOOKUP_LIMIT + 1).collect()
-    if len(few) <= LOOKUP_LIMIT:
-        return users.where(F.col("user_id").isin([r.user_id for r in few]))
-    return users.join(wanted, "user_id", "left_semi")
-
-
-def answer_user_requests(requests: DataFrame, users: DataFrame, movies_vectors, movies: DataFrame, k: int = 10) -> DataFrame:
+def answer_user_requests(requests: DataFrame, users: DataFrame, movie_vectors: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """Each 'user' request joined to that user's top-k list with catalog details.
 
     Lists are computed once per distinct requested user, then joined back to the requests, so a
-    user requested many times is scored once. ``movies_vectors`` may be prepared ``MovieBlocks``.
+    user requested many times is scored once.
     """
     routed = route_requests(requests).where(F.col("route") == "user")
     wanted = routed.select(F.col("target_id").alias("user_id")).distinct()
-    lists = recommendations_for_users(requested_users(users, wanted), movies_vectors, movies, k)
+    lists = recommendations_for_users(users.join(wanted, "user_id", "left_semi"), movie_vectors, movies, k)
     return routed.select("request_id", "received_at", F.col("target_id").alias("user_id")).join(
         lists, "user_id"
     ).select("request_id", "received_at", "user_id", "rank", "movie_id", "score", "title", "genres")
 
 
-def replay_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_user_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Answer every logged recommendation request from the stored model and the catalog."""
     return answer_user_requests(
         inputs.api_requests(spark, data_dir),
         inputs.user_vectors(spark, data_dir),
         inputs.movie_vectors(spark, data_dir),
-        inputs.movies_table(spark, data_dir),
+        inputs.current_movies(spark, data_dir, warehouse),
     )
 
 
@@ -59,9 +46,9 @@ def answer_movie_requests(requests: DataFrame, movies: DataFrame) -> DataFrame:
     ).select("request_id", "received_at", "movie_id", "title", "genres")
 
 
-def replay_movie_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_movie_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Answer every logged movie lookup from the catalog; unknown movies give no row."""
-    return answer_movie_requests(inputs.api_requests(spark, data_dir), inputs.movies_table(spark, data_dir))
+    return answer_movie_requests(inputs.api_requests(spark, data_dir), inputs.current_movies(spark, data_dir, warehouse))
 
 
 # Reference SQL (DuckDB) of the request jobs, over views named after the landed tables.

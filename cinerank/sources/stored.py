@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_versions"
@@ -23,13 +24,16 @@ def _new_version_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def latest_entry(spark: SparkSession, root: str) -> Row | None:
+    """Manifest row (``path``, ``note``) of the newest complete version at ``root``, or None."""
+    manifest = _manifest(spark, root, TABLE_MANIFEST_SCHEMA)
+    return None if manifest is None else manifest.orderBy(F.desc("version")).select("path", "note").first()
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version of the table at ``root``, or None if none exists."""
-    manifest = _manifest(spark, root, TABLE_MANIFEST_SCHEMA)
-    if manifest is None:
-        return None
-    row = manifest.orderBy(F.desc("version")).select("path").first()
-    return row["path"] if row else None
+    entry = latest_entry(spark, root)
+    return entry["path"] if entry else None
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
@@ -70,10 +74,15 @@ def publish(
     return path
 
 
-def write_json_lines(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a folder of JSON-lines files (one object per row)."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-    return path
+def write_json_lines(df: DataFrame, path: str) -> DataFrame:
+    """Export the ``json`` column of ``df`` as text, one body per line; return the exported rows.
+
+    The rows are stored first (``<path>/rows``), so they and the lines (``<path>/lines``) agree.
+    """
+    df.write.mode("errorifexists").parquet(f"{path}/rows")
+    rows = df.sparkSession.read.parquet(f"{path}/rows")
+    rows.select("json").write.mode("errorifexists").text(f"{path}/lines")
+    return rows
 
 
 BATCH_MANIFEST_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP"
@@ -83,8 +92,8 @@ TABLE_MANIFEST_SCHEMA = "version STRING, path STRING, note STRING, published_at
 def _manifest(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(f"{root}/{MANIFEST}")
-    except Exception as exc:  # an absent manifest means nothing was committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # nothing was committed yet
             return None
         raise
 
@@ -126,22 +135,10 @@ def commit_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed batches of a batch sink as one DataFrame (empty if none)."""
-    manifest = committed_batches(spark, root)
-    paths = [r["path"] for r in manifest.orderBy("batch_id").collect()] if manifest is not None else []
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def version_note(spark: SparkSession, root: str) -> str | None:
     """The note stored with the newest version of a versioned table, or None."""
-    manifest = _manifest(spark, root, TABLE_MANIFEST_SCHEMA)
-    if manifest is None:
-        return None
-    row = manifest.orderBy(F.desc("version")).select("note").first()
-    return row["note"] if row else None
+    entry = latest_entry(spark, root)
+    return entry["note"] if entry else None
 
 
 def current_contents(
@@ -150,18 +147,19 @@ def current_contents(
     """Merge-on-read contents under ``root``: the newest compacted base (``root/<table>``) merged
     with the batches committed to ``root/<log>`` after it. ``fresh(rows)`` builds contents from
     batch rows alone, ``merge(base, rows)`` adds batch rows to a base; None if nothing exists."""
-    table_root = f"{root}/{table}"
-    base_batch = version_note(spark, table_root)
+    # The base and the last batch in it come from one manifest row: a compaction that ends
+    # meanwhile must not count its batches twice.
+    compacted = latest_entry(spark, f"{root}/{table}")
     manifest = committed_batches(spark, f"{root}/{log}")
     if manifest is None:
-        return read_table(spark, table_root) if base_batch is not None else None
-    if base_batch is not None:
-        manifest = manifest.where(F.col("batch_id") > int(base_batch))
+        return spark.read.parquet(compacted["path"]) if compacted else None
+    if compacted:
+        manifest = manifest.where(F.col("batch_id") > int(compacted["note"]))
     # One row per logged batch: a small list, however large the batches are.
     paths = [r["path"] for r in manifest.orderBy("batch_id").collect()]
-    if base_batch is None:
+    if not compacted:
         return fresh(spark.read.schema(log_schema).parquet(*paths)) if paths else None
-    base = read_table(spark, table_root)
+    base = spark.read.parquet(compacted["path"])
     if not paths:
         return base
     return merge(base, spark.read.schema(log_schema).parquet(*paths))

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cinerank.operators.topk import MovieBlocks
+from cinerank.plans import inputs
 from cinerank.plans.requests import answer_user_requests
-from cinerank.sources.stored import commit_batch, compact_batches, current_contents, publish, read_table
+from cinerank.session import scratch_location
+from cinerank.sources.stored import commit_batch, compact_batches, current_contents, latest_version, publish, read_table
+from cinerank.streaming.ingest import file_stream
 
 REQUESTS_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, path STRING"
 ANSWERS_SCHEMA = (
@@ -24,12 +26,11 @@ ANSWERS_SCHEMA = (
 
 def start_request_replay(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     root: str,
     users: DataFrame,
     movie_vectors: DataFrame,
     movies: DataFrame,
-    glob: str = "*.parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     k: int = 10,
@@ -41,36 +42,25 @@ def start_request_replay(
     so reading them touches a bounded number of batch folders.
     """
     catalog_root = f"{root}/catalog"
-    if not _has_table(spark, catalog_root):
+    if latest_version(spark, catalog_root) is None:
         publish(movies.select("movie_id", "title", "genres"), catalog_root, sort_by=["movie_id"], cluster=True)
-    # The model is fixed for the run: ship its movie factors to the executors once.
-    blocks = MovieBlocks(movie_vectors)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         catalog = read_table(spark, catalog_root)
-        answered = answer_user_requests(batch, users, blocks, catalog, k)
+        answered = answer_user_requests(batch, users, movie_vectors, catalog, k)
         commit_batch(answered, f"{root}/answers", batch_id)
         compact_batches(
             spark, root, batch_id, ANSWERS_SCHEMA, _as_is, _append, None, compact_every,
             table="answers_table", log="answers",
         )
 
-    reader = spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    writer = reader.parquet(source_dir).writeStream.foreachBatch(process).option(
+    writer = file_stream(spark, source, REQUESTS_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(process).option(
         "checkpointLocation", f"{root}/_checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _has_table(spark: SparkSession, root: str) -> bool:
-    from cinerank.sources.stored import latest_version
-
-    return latest_version(spark, root) is not None
-
-
 def _as_is(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -88,18 +78,14 @@ def answers(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_replay_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the request log of ``data_dir`` through the answering job; return all answers."""
-    from cinerank.plans import inputs
-    from cinerank.session import scratch_location
-
     root = root or scratch_location(spark, "stream-requests")
     query = start_request_replay(
         spark,
-        data_dir,
+        inputs.stream_path(data_dir, "api_requests"),
         root,
         inputs.user_vectors(spark, data_dir),
         inputs.movie_vectors(spark, data_dir),
         inputs.movies_table(spark, data_dir),
-        glob="api_requests.parquet",
     )
     query.awaitTermination()
     return answers(spark, root)

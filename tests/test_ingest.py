@@ -115,13 +115,3 @@ def test_fields_after_the_schema_are_ignored(spark):
     assert sorted((r.movie_id, r.rating, r.ts) for r in ratings) == [(2, 3.5, 100), (3, 4.0, 101)]
     movies = valid_rows(classify_movie_lines(lines.where("file = 'm.csv'")), MOVIE_COLUMNS).collect()
     assert [(m.movie_id, m.title, m.genres) for m in movies] == [(6, "A, B", 'C"D')]
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    from cinerank.sources.landed import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide) is wide

@@ -60,7 +60,8 @@ def test_request_routes_edge_cases(spark):
 def test_exact_top_k_matches_mllib_on_a_trained_model(spark, test_data_dir):
     d = f"{test_data_dir}/sf0.001"
     model = training.fit_als(inputs.ratings_table(spark, d), training.TrainConfig())
-    ours = topk.top_k_per_user(training.user_factors(model), training.movie_factors(model), 10)
+    factors = training.factor_rows(model)
+    ours = topk.top_k_per_user(training.user_factors(factors), training.movie_factors(factors), 10)
     theirs = model.recommendForAllUsers(10).select("user_id", F.posexplode("recommendations").alias("pos", "r"))
     a = {(r.user_id, r["rank"]): r.score for r in ours.collect()}
     b = {(r.user_id, r.pos + 1): float(r.r.rating) for r in theirs.collect()}
@@ -118,7 +119,43 @@ def test_movies_by_ids_short_and_long_lists(spark):
     movies = spark.createDataFrame([(i, f"t{i}", None) for i in range(1, 50)], "movie_id INT, title STRING, genres STRING")
     short = catalog.movies_by_ids(movies, [3, 3, 7, 999, None])
     assert sorted(r.movie_id for r in short.collect()) == [3, 7]
-    long_ids = list(range(-5, catalog.IN_LIST_LIMIT + 10)) + [5, 5]
+    long_ids = list(range(-5, 20_000)) + [5, 5]
     long = catalog.movies_by_ids(movies, long_ids)
     assert sorted(r.movie_id for r in long.collect()) == list(range(1, 50))
     assert catalog.movies_by_ids(movies, []).count() == 0
+
+
+def test_an_id_of_any_length_is_looked_up(spark):
+    movies = spark.createDataFrame([(7, "t", None)], "movie_id INT, title STRING, genres STRING")
+    assert catalog.movie_by_id(movies, "0" * 5000 + "7").count() == 1
+    assert catalog.movie_by_id(movies, "7" * 5001).count() == 0
+
+
+def test_exports_hold_one_json_body_per_line(spark, test_data_dir, scratch):
+    import json
+
+    from cinerank.plans import catalog as catalog_jobs
+    from cinerank.plans import recommend
+
+    d = f"{test_data_dir}/sf0.001"
+    movies = catalog_jobs.movies_as_json(spark, d, f"{scratch}/movies").collect()
+    lines = [json.loads(r.value) for r in spark.read.text(f"{scratch}/movies/lines").collect()]
+    assert sorted(x["movieId"] for x in lines) == sorted(r.movie_id for r in movies)
+    assert list(lines[0]) == ["movieId", "title", "genres"]
+    lists = recommend.recommendations_as_json(spark, d, f"{scratch}/lists").collect()
+    bodies = [r.value for r in spark.read.text(f"{scratch}/lists/lines").collect()]
+    assert sorted(bodies) == sorted(r.json for r in lists) and isinstance(json.loads(bodies[0]), list)
+
+
+def test_jobs_read_the_tables_of_a_warehouse(spark, test_data_dir, scratch):
+    from cinerank.plans import catalog as catalog_jobs
+    from cinerank.plans import ingest, requests
+
+    d, warehouse = f"{test_data_dir}/sf0.001", f"{scratch}/warehouse"
+    ingest.full_reload(spark, d, warehouse)
+    nowhere = f"{scratch}/no-landed-lines"
+    found = catalog_jobs.movie_by_id(spark, nowhere, "7", warehouse)
+    assert sorted(found.collect()) == sorted(catalog_jobs.movie_by_id(spark, d, "7").collect())
+    plan = found._jdf.queryExecution().toString()
+    assert "EqualTo(movie_id,7)" in plan
+    assert sorted(requests.replay_movie_requests(spark, d, warehouse).collect()) == sorted(requests.replay_movie_requests(spark, d).collect())

@@ -31,7 +31,7 @@ def test_top_k_golden_lists_and_ties(spark, model):
 def test_top_k_blocks_agree_with_single_block(spark, model):
     users, movies = model
     one = topk.top_k_per_user(users, movies, k=3).collect()
-    many = topk.top_k_per_user(users, movies, k=3, block_size=2, max_cells=3).collect()
+    many = topk.top_k_per_user(users, movies, k=3, user_block=2, movie_block=2, max_cells=3).collect()
     assert sorted(one) == sorted(many)
 
 
@@ -40,7 +40,7 @@ def test_top_k_against_brute_force(spark):
     # Multiples of 1/16 give exact sums and plenty of ties.
     u = {i: list(rng.integers(-32, 33, 4) / 16) for i in range(1, 60)}
     m = {i: list(rng.integers(-8, 9, 4) / 16) for i in range(1, 80)}
-    got = _lists(topk.top_k_per_user(vectors(spark, "user_id", u), vectors(spark, "movie_id", m), k=7, block_size=25))
+    got = _lists(topk.top_k_per_user(vectors(spark, "user_id", u), vectors(spark, "movie_id", m), k=7, user_block=7, movie_block=25))
     for uid, uv in u.items():
         scores = sorted(((-float(np.dot(uv, mv)), mid) for mid, mv in m.items()))[:7]
         assert [(mid, -s) for s, mid in scores] == got[uid]
@@ -107,7 +107,7 @@ def test_approx_top_k_quality(spark, test_data_dir):
     d = f"{test_data_dir}/sf0.01"
     users, movies = inputs.user_vectors(spark, d), inputs.movie_vectors(spark, d)
     exact = topk.top_k_per_user(users, movies, 10)
-    approx = topk.approx_top_k_per_user(users, movies, 10, clusters=16, candidates=40)
+    approx = topk.approx_top_k_per_user(users, movies, 10)
     kth = exact.where("rank = 10").selectExpr("user_id", "score AS kth")
     joined = approx.join(kth, "user_id")
     frac = joined.groupBy("user_id").agg({"*": "count"})

@@ -75,7 +75,7 @@ def test_model_refresh_publishes_a_version_per_batch(spark, test_data_dir, scrat
     import numpy as np
 
     from cinerank.operators import split
-    from cinerank.plans.training import load_latest_model
+    from cinerank.sources.models import read_factors
     from cinerank.streaming import refresh
 
     d = f"{test_data_dir}/sf0.001"
@@ -88,8 +88,7 @@ def test_model_refresh_publishes_a_version_per_batch(spark, test_data_dir, scrat
     assert [v.batch_id for v in versions] == [0, 1]
     assert versions[-1].n_train + versions[-1].n_test == inputs.ratings_table(spark, d).count()
     # The newest model's user factors solve the normal equations on the full table's training rows.
-    folder = load_latest_model(spark, f"{root}/models")
-    factors = spark.read.parquet(f"{folder}/factors")
+    factors = read_factors(spark, f"{root}/models")
     users = {r.id: np.array(r.features, dtype=float) for r in factors.where("side = 'user'").collect()}
     items = {r.id: np.array(r.features, dtype=float) for r in factors.where("side = 'movie'").collect()}
     train = split.hash_split(inputs.ratings_table(spark, d)).where("is_train").toPandas()
@@ -112,3 +111,36 @@ def test_model_refresh_cadence_and_catch_up(spark, test_data_dir, scratch):
     refresh.catch_up(spark, root)
     refresh.catch_up(spark, root)
     assert sorted(v.batch_id for v in refresh.model_versions(spark, root).collect()) == [1, 2]
+
+
+def test_streams_read_tables_that_are_folders_of_files(spark, test_data_dir, scratch):
+    """A large table is a folder; a small one may be a single file. Both must be read whole."""
+    from cinerank.plans.requests import replay_user_requests
+
+    single, folder = f"{test_data_dir}/sf0.001", os.path.join(scratch, "tables")
+    for name in ("rating_lines", "movie_lines", "api_requests", "user_vectors", "movie_vectors"):
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    ratings = sorted(inputs.ratings_table(spark, single).collect())
+    movies = sorted(inputs.movies_table(spark, single).select("movie_id", "title", "genres").collect())
+    answers = sorted(replay_user_requests(spark, single).collect())
+    for data_dir in (single, folder):
+        assert sorted(stream_ingest.stream_ingest_ratings(spark, data_dir).collect()) == ratings
+        assert sorted(stream_ingest.stream_ingest_movies(spark, data_dir).collect()) == movies
+        assert sorted(replay.stream_replay_requests(spark, data_dir).collect()) == answers
+
+
+def test_a_compaction_during_a_read_counts_no_answer_twice(spark, scratch, monkeypatch):
+    from cinerank.sources import stored
+
+    rows = spark.createDataFrame([(1,), (2,)], "x INT")
+    stored.commit_batch(rows, f"{scratch}/log", 0)
+    read_entry = stored.latest_entry
+
+    def compacted_meanwhile(spark, root):
+        entry = read_entry(spark, root)
+        stored.publish(rows, root, note="0")
+        return entry
+
+    monkeypatch.setattr(stored, "latest_entry", compacted_meanwhile)
+    found = stored.current_contents(spark, scratch, "x INT", lambda new: new, lambda base, new: base.unionByName(new))
+    assert sorted(r.x for r in found.collect()) == [1, 2]
