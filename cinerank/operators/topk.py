@@ -72,9 +72,10 @@ def _arrow_vectors(table):
     return ids, mat.reshape(len(ids), int(lengths[0]))
 
 
-def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
+def rank_candidates(candidates: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
     """Keep each user's k best candidate rows (score desc, movie_id asc) and renumber ranks."""
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+    score = F.col("score") if decimals is None else F.bround("score", decimals)
+    w = Window.partitionBy("user_id").orderBy(score.desc(), F.asc("movie_id"))
     return (
         candidates.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
@@ -96,7 +97,7 @@ def _blocks(vectors: DataFrame, key: str, size: int) -> DataFrame:
     return vectors.select(F.col(key).cast("int"), "features").mapInArrow(pack, "ids BINARY, matrix BINARY")
 
 
-def _pair_scorer(k: int, max_cells: int):
+def _pair_scorer(k: int, max_cells: int, decimals: int | None):
     """mapInPandas function: the k best movies of a movie block for each user of a user block."""
 
     def score(batches):
@@ -108,7 +109,7 @@ def _pair_scorer(k: int, max_cells: int):
                 step = max(1, max_cells // len(ids))
                 for start in range(0, len(uid), step):
                     s = users[start : start + step] @ mat.T + 0.0
-                    cols = top_indices(s, kk)
+                    cols = top_indices(s if decimals is None else s.round(decimals), kk)
                     yield pd.DataFrame(
                         {
                             "user_id": np.repeat(uid[start : start + step], kk).astype(np.int32),
@@ -128,12 +129,13 @@ def top_k_per_user(
     user_block: int = USER_BLOCK,
     movie_block: int = MOVIE_BLOCK,
     max_cells: int = DEFAULT_MAX_CELLS,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Exact top-k: for each user, the k movies with the highest dot-product score.
 
     ``users(user_id, features)``; ``movies(movie_id, features)``. Returns ``user_id, rank,
     movie_id, score``; every user gets min(k, number of movies) rows and already-rated movies are
-    not excluded.
+    not excluded. Scores that are equal after rounding to ``decimals`` count as ties.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -144,7 +146,7 @@ def top_k_per_user(
         F.col("ids").alias("user_ids"), F.col("matrix").alias("users"), F.explode(F.array(*(F.lit(g).cast("bigint") for g in range(MOVIE_GROUPS)))).alias("group")
     )
     pairs = user_blocks.join(movie_blocks, "group").select("user_ids", "users", "ids", "matrix")
-    return rank_candidates(pairs.mapInPandas(_pair_scorer(k, max_cells), TOPK_SCHEMA), k)
+    return rank_candidates(pairs.mapInPandas(_pair_scorer(k, max_cells, decimals), TOPK_SCHEMA), k, decimals)
 
 
 def _unit(features):
@@ -153,6 +155,11 @@ def _unit(features):
     return F.when(norm > 0, F.transform(features, lambda x: x.cast("double") / norm))
 
 
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The vectors scaled to length 1, so that dot products are cosines; zero vectors are left out."""
+    return vectors.withColumn("features", _unit(F.col("features"))).where(F.col("features").isNotNull())
+
+
 def _centroid_scorer(broadcast_centroids, candidates: int, max_cells: int):
     """mapInPandas function: per movie batch, each centroid's best ``candidates`` movies."""
 
@@ -217,7 +224,7 @@ def approx_top_k_per_user(
     movies: DataFrame,
     k: int = 10,
     clusters: int = 64,
-    candidates: int = 200,
+    candidates: int | None = None,
     seed: int = 0,
     max_iter: int = 10,
     max_cells: int = DEFAULT_MAX_CELLS,
@@ -226,12 +233,15 @@ def approx_top_k_per_user(
 
     Returns ``user_id, rank, movie_id, score`` like ``top_k_per_user``: scores are exact dot
     products and each user gets min(k, number of movies) distinct movies; only the choice of
-    movies is approximate. ``clusters`` x ``candidates`` bounds what is broadcast, and each user
-    is scored against ``candidates`` movies however large the catalog is.
+    movies is approximate. ``clusters`` x ``candidates`` bounds what is broadcast. By default the
+    lists grow with the cube root of the catalog (200 for 3,000 movies, 2,000 for 3 million), which
+    keeps the quality level as the catalog grows.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    if candidates is None:
+        candidates = max(k, 200, round(200 * (movies.count() / 3000) ** (1 / 3)))
     if candidates < k:
         raise ValueError("candidates must be at least k")
     spark = users.sparkSession

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import metrics, scoring, split
+from cinerank.operators import metrics, scoring, split, topk
 from cinerank.plans import inputs
 from cinerank.plans.ingest import RATINGS_TABLE_SQL
 
@@ -64,6 +64,28 @@ def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.mean_baseline(train_test_split(spark, data_dir))
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str, min_like: float = 4.0, k: int = 10) -> DataFrame:
+    """How many held-out likes the stored model's lists contain, and how many a list of the movies
+    rated most often in training would. One row per list: n_users, n_hits and the mean hit_share."""
+    parts = train_test_split(spark, data_dir)
+    users = inputs.user_vectors(spark, data_dir).withColumn("user_id", F.col("user_id").cast("int"))
+    liked = parts.where(~F.col("is_train") & (F.col("rating") >= min_like)).select("user_id", "movie_id")
+    likes = liked.join(users.select("user_id"), "user_id", "left_semi")
+    lists = topk.top_k_per_user(users.join(likes.select("user_id").distinct(), "user_id", "left_semi"), inputs.movie_vectors(spark, data_dir), k)
+    popular = parts.where("is_train").groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id").limit(k)
+    judged = likes.join(lists.select("user_id", "movie_id", F.lit(1).alias("model")), ["user_id", "movie_id"], "left").join(
+        F.broadcast(popular.select("movie_id", F.lit(1).alias("popular"))), "movie_id", "left"
+    )
+    names = ["model", "popular"]
+    hits = [F.count(name).alias(name) for name in names]
+    per_user = judged.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *hits)
+    totals = per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        *(F.struct(F.lit(c).alias("list_name"), F.coalesce(F.sum(c), F.lit(0)).alias("n_hits"), F.avg(F.col(c) / F.col("n")).alias("hit_share")).alias(c) for c in names),
+    )
+    return totals.select("n_users", F.inline(F.array(*names))).select("list_name", "n_users", "n_hits", "hit_share")
+
+
 # Reference SQL (DuckDB) of the evaluation jobs, over views named after the landed tables.
 TRAIN_TEST_SPLIT_SQL = f"""
 SELECT user_id, movie_id, rating,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import recommendations as recs
 from cinerank.operators import topk
+from cinerank.operators.fold_in import fold_in_users
 from cinerank.plans import inputs
 from cinerank.plans.ingest import MOVIES_TABLE_SQL
 from cinerank.session import scratch_location
@@ -82,6 +83,33 @@ def recommendations_as_json(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_json_lines(recs.recommendations_json(decorated), out_dir or scratch_location(spark, "recommendations-json"))
 
 
+def recommend_new_users(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, warehouse: str | None = None) -> DataFrame:
+    """Top-k lists for users who rated movies but are unknown to the stored model, from factors
+    fitted to their ratings alone."""
+    movie_vectors = inputs.movie_vectors(spark, data_dir)
+    first = movie_vectors.first()
+    if first is None:
+        return spark.createDataFrame([], "user_id INT, rank INT, movie_id INT, score DOUBLE, title STRING, genres STRING")
+    ratings = inputs.current_ratings(spark, data_dir, warehouse).select("user_id", "movie_id", "rating")
+    new = ratings.join(inputs.user_vectors(spark, data_dir).select("user_id"), "user_id", "left_anti")
+    users = fold_in_users(new, movie_vectors, rank=len(first["features"]))
+    ranked = topk.top_k_per_user(users, movie_vectors, k, decimals=6)
+    return recs.with_catalog(ranked, inputs.current_movies(spark, data_dir, warehouse))
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, warehouse: str | None = None) -> DataFrame:
+    """For every catalog movie, the k movies whose factors point most nearly the same way.
+
+    Similarities are exact; which movies are listed is approximate, as in approx_top_k_per_user."""
+    catalog = inputs.current_movies(spark, data_dir, warehouse).select("movie_id", "title", "genres")
+    unit = topk.unit_vectors(inputs.movie_vectors(spark, data_dir).join(catalog, "movie_id", "left_semi"))
+    near = topk.approx_top_k_per_user(unit.withColumnRenamed("movie_id", "user_id"), unit, k + 1)
+    others = topk.rank_candidates(near.where("user_id <> movie_id"), k)
+    return recs.with_catalog(others, catalog).select(
+        F.col("user_id").alias("movie_id"), "rank", F.col("movie_id").alias("similar_id"), F.col("score").alias("similarity"), "title", "genres"
+    )
+
+
 # Reference SQL (DuckDB) of the recommendation jobs with their default parameters. This SQL
 # scores every pair with a cross join, which is fine for checking small tables; the jobs above
 # never build pairs.

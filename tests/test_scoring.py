@@ -125,3 +125,13 @@ def test_approx_top_k_on_tiny_input_with_a_zero_vector(spark, model):
     approx = topk.approx_top_k_per_user(users, movies, 3, candidates=3).collect()
     exact = topk.top_k_per_user(users, movies, 3).collect()
     assert sorted(approx) == sorted(exact)
+
+
+def test_approx_top_k_keeps_its_quality_on_a_larger_catalog(spark):
+    """Made-up factors: a catalog ten times the size of the given one, in random directions."""
+    rng = np.random.default_rng(21)
+    users = vectors(spark, "user_id", {i: rng.normal(0, 1, 4).tolist() for i in range(1, 400)})
+    movies = vectors(spark, "movie_id", {i: rng.normal(0, 1, 4).tolist() for i in range(1, 30_000)})
+    exact = {(r.user_id, r.movie_id) for r in topk.top_k_per_user(users, movies, 10).collect()}
+    approx = {(r.user_id, r.movie_id) for r in topk.approx_top_k_per_user(users, movies, 10).collect()}
+    assert len(exact & approx) >= 0.95 * len(exact) and len(approx) == len(exact)
