@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ PARTS, LONG, FINE_PARTS = 256, 4096, 2048
 ORDER_SAMPLE, ORDER_SHINGLES = 20_000, 100_000
 #: Shingles of a region's sets that a task holds at once.
 BLOCK_SHINGLES = 1_500_000
+BITMAP_BITS = 1 << 23
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,6 +195,25 @@ class Region:
             self.link(i, members)
 
 
+def probable_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Documents whose id is among the members', and a few others.
+
+    The ids are hashed to a bitmap of fixed size, so most other texts need not be shuffled to find
+    out. With more members than it has room for, it lets more others pass."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+    words = members.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(F.pow(F.lit(2.0), place % 32).cast("long")).alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 32, np.uint32)
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool))
+
+    return docs.where(is_set(place))
+
+
 def region_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b), a > b, that connect the documents of each region; members has region, doc_id, n_shingles."""
     weight = members.groupBy("region").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
@@ -217,7 +238,7 @@ def region_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
             linked = ids[order] != root
             yield pa.record_batch([ids[order][linked], root[linked]], ["a", "b"])
 
-    texts = docs.select("doc_id", "text").join(placed, "doc_id")
+    texts = probable_members(docs.select("doc_id", "text"), members).join(placed, "doc_id")
     shipped = map_texts(texts, sets, "region long, low int, high int, doc_id long, shingles array<long>", keep=("region", "low", "high", "doc_id"))
     keys = ["region", "low", "high"]
     return shipped.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(join, "a long, b long").distinct()
