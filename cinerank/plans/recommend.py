@@ -83,18 +83,19 @@ def recommendations_as_json(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_json_lines(recs.recommendations_json(decorated), out_dir or scratch_location(spark, "recommendations-json"))
 
 
+def lists_from_ratings(ratings: DataFrame, movie_vectors: DataFrame, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Top-k lists with catalog details for the users of ``ratings``, from factors fitted to these
+    ratings alone."""
+    size = movie_vectors.select(F.size("features").alias("n")).first()
+    users = fold_in_users(ratings.select("user_id", "movie_id", "rating"), movie_vectors, rank=size["n"] if size else 0)
+    return recs.with_catalog(topk.top_k_per_user(users, movie_vectors, k, decimals=6), movies)
+
+
 def recommend_new_users(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, warehouse: str | None = None) -> DataFrame:
-    """Top-k lists for users who rated movies but are unknown to the stored model, from factors
-    fitted to their ratings alone."""
-    movie_vectors = inputs.movie_vectors(spark, data_dir)
-    first = movie_vectors.first()
-    if first is None:
-        return spark.createDataFrame([], "user_id INT, rank INT, movie_id INT, score DOUBLE, title STRING, genres STRING")
-    ratings = inputs.current_ratings(spark, data_dir, warehouse).select("user_id", "movie_id", "rating")
+    """Top-k lists for users who rated movies but are unknown to the stored model."""
+    ratings = inputs.current_ratings(spark, data_dir, warehouse)
     new = ratings.join(inputs.user_vectors(spark, data_dir).select("user_id"), "user_id", "left_anti")
-    users = fold_in_users(new, movie_vectors, rank=len(first["features"]))
-    ranked = topk.top_k_per_user(users, movie_vectors, k, decimals=6)
-    return recs.with_catalog(ranked, inputs.current_movies(spark, data_dir, warehouse))
+    return lists_from_ratings(new, inputs.movie_vectors(spark, data_dir), inputs.current_movies(spark, data_dir, warehouse), k)
 
 
 def similar_movies(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, warehouse: str | None = None) -> DataFrame:

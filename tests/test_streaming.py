@@ -144,3 +144,21 @@ def test_a_compaction_during_a_read_counts_no_answer_twice(spark, scratch, monke
     monkeypatch.setattr(stored, "latest_entry", compacted_meanwhile)
     found = stored.current_contents(spark, scratch, "x INT", lambda new: new, lambda base, new: base.unionByName(new))
     assert sorted(r.x for r in found.collect()) == [1, 2]
+
+
+def test_live_lists_do_not_depend_on_the_batches(spark, test_data_dir, scratch):
+    from cinerank.plans.recommend import lists_from_ratings
+    from cinerank.streaming import live
+
+    d = f"{test_data_dir}/sf0.001"
+    lines = inputs.rating_lines(spark, d)
+    files = sorted(r.file for r in lines.select("file").distinct().collect())
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "live")
+    args = (inputs.movie_vectors(spark, d), inputs.movies_table(spark, d))
+    # The newest half arrives first, and the stream is stopped and started in between.
+    for start, part in enumerate((files[len(files) // 2 :], files[: len(files) // 2])):
+        _land(lines, landing, [part], start=start)
+        live.start_live_lists(spark, landing, root, *args, compact_every=1).awaitTermination()
+    expected = lists_from_ratings(inputs.ratings_table(spark, d), *args)
+    key = lambda rows: {(r.user_id, r["rank"], r.movie_id): round(r.score, 6) for r in rows}
+    assert key(live.live_lists(spark, root).collect()) == key(expected.collect()) != {}
