@@ -10,7 +10,8 @@ Components are rounded down to multiples of 1/64 and kept as whole numbers, so s
    hold most of the product. What the others can add is at most the product of their lengths
    (Cauchy-Schwarz); only pairs that can still reach the floor are computed in full.
 
-Rows whose vector is null or has a null, NaN or infinite component take no part. Shorter vectors
+Rows without an id, and those whose vector is null or has a null, NaN or infinite component, take no
+part. Shorter vectors
 count as if they ended in zeros.
 """
 
@@ -36,7 +37,7 @@ def _whole_numbers(vectors: DataFrame, vector: str) -> DataFrame:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
     length = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    return vectors.where(F.col(vector).isNotNull() & finite).select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("v")).withColumn("length", F.sqrt(length))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col(vector).isNotNull() & finite).select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("v")).withColumn("length", F.sqrt(length))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:

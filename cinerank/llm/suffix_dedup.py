@@ -15,7 +15,8 @@ same place, and comparing anchors finds every repeat.
 3. An anchor string with too many different surroundings for one bucket crosses its boundaries:
    fingerprints of its windows are compared across all buckets.
 
-Null and empty texts hold nothing to remove. Repeated rows are copies of each other.
+Null and empty texts hold nothing to remove. Repeated rows are copies of each other. A row without an
+id keeps its text.
 """
 
 from __future__ import annotations

@@ -64,6 +64,12 @@ def test_a_large_region_is_connected_exactly():
     assert len(np.unique(np.stack([region.group, root]), axis=1).T) == len(np.unique(root))
 
 
+def test_rows_without_an_id(spark):
+    rows = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (None, "only here")], "doc_id long, text string")
+    found = jaccard_join.near_duplicate_groups(rows).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 7), (7, 7)]
+
+
 def test_no_documents(spark):
     assert jaccard_join.near_duplicate_groups(table(spark, [None]).where("false")).collect() == []
 

@@ -30,7 +30,7 @@ def test_search_equals_brute_force(spark, monkeypatch, longest, rows):
     vectors = [(i, v.tolist()) for i, v in enumerate(values.astype(np.float32))]
     vectors += [(1000 + i, vectors[0][1]) for i in range(30)]
     vectors += [(2000, None), (2020, [None, 1.0]), (2040, [float("nan")]), (2060, [float("inf")]), (2080, [0.5]), (2100, [])]
-    found = product_search.top_products(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, 20)
+    found = product_search.top_products(spark.createDataFrame([*vectors, (None, [9.0])], "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, 20)
     assert found.columns == ["query_id", "rank", "vec_id", "score"]
     assert sorted(map(tuple, found.collect())) == best_by_brute_force(vectors, 20)
 

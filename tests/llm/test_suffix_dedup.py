@@ -45,9 +45,9 @@ def test_removes_what_brute_force_removes(spark, monkeypatch, bucket):
 def test_rows_that_share_an_id_keep_their_own_text(spark):
     rng = random.Random(6)
     shared, other = prose(rng, 80), prose(rng, 80, 5000)
-    rows = spark.createDataFrame([(1, shared), (1, other), (2, shared)], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, shared), (1, other), (2, shared), (None, shared)], "doc_id long, text string")
     found = suffix_dedup.without_repeats(rows, length=100).collect()
-    assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (1, len(shared.encode())), (2, len(shared.encode()))]
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (1, 0), (1, len(shared.encode())), (2, len(shared.encode()))]
 
 
 def test_multikey_order_sorts_byte_strings():
