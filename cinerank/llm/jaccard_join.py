@@ -17,7 +17,8 @@ sets is lost, and equal sets are joined once.
 
 A region whose sets don't fit a task is cut into blocks; every pair of blocks is joined on its own.
 
-Null and blank texts have an empty set and link with nothing. Repeated rows are copies.
+Null and blank texts have an empty set and link with nothing. Repeated rows are copies. A row without
+an id gets the group of its copies, or none.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ PARTS, LONG, FINE_PARTS = 256, 4096, 2048
 ORDER_SAMPLE, ORDER_SHINGLES = 20_000, 100_000
 #: Shingles of a region's sets that a task holds at once.
 BLOCK_SHINGLES = 1_500_000
+#: Bits of the id bitmap, 32 in a row of it: at most 262,144 small rows go to every executor.
 BITMAP_BITS = 1 << 23
 
 
@@ -201,17 +202,10 @@ def probable_members(docs: DataFrame, members: DataFrame) -> DataFrame:
     The ids are hashed to a bitmap of fixed size, so most other texts need not be shuffled to find
     out. With more members than it has room for, it lets more others pass."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
-    words = members.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(F.pow(F.lit(2.0), place % 32).cast("long")).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 32, np.uint32)
-    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def is_set(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool))
-
-    return docs.where(is_set(place))
+    bit = F.pow(F.lit(2.0), place % 32).cast("long")
+    bitmap = members.groupBy(F.shiftright(place, 5).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passed = docs.join(F.broadcast(bitmap), F.shiftright(place, 5) == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0)
+    return passed.select(*docs.columns)
 
 
 def region_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
