@@ -238,8 +238,21 @@ def merge_spans(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first[new], reach[np.r_[new[1:], True]] if len(first) else reach
 
 
-def without_repeats(docs: DataFrame, length: int = 400, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The kept columns, left (the remaining bytes), n_bytes, n_removed and n_spans of every document."""
+def wordy_passages(data: bytes, first: np.ndarray, end: np.ndarray, length: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The passages of least_words whole words or more, all of whose strings of `length` bytes repeat.
+
+    Repeats that only touch, or overlap by less than a string, are passages of their own."""
+    first, end = merge_spans(first, end - length + 1)
+    end = end + length - 1
+    starts, ends = Texts(np.frombuffer(data, np.uint8), np.array([0, len(data)])).words
+    wordy = np.searchsorted(ends, end, "right") - np.searchsorted(starts, first) >= least_words
+    return first[wordy], end[wordy]
+
+
+def without_repeats(docs: DataFrame, length: int = 400, keep: tuple[str, ...] = ("doc_id",), least_words: int = 0) -> DataFrame:
+    """The kept columns, left (the remaining bytes), n_bytes, n_removed and n_spans of every document.
+
+    least_words: repeated passages of fewer words stay."""
     counts = ["n_bytes", "n_removed", "n_spans"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +261,10 @@ def without_repeats(docs: DataFrame, length: int = 400, keep: tuple[str, ...] =
             for text, spans in zip(batch.column(0), batch.column(1)):
                 data = (text.as_py() or "").encode()
                 pairs = np.array([(s["first"], s["end"]) for s in spans.as_py() or ()], np.int64).reshape(-1, 2)
-                first, end = merge_spans(pairs[:, 0], pairs[:, 1])
+                first, end = pairs[:, 0], pairs[:, 1]
+                if least_words and len(pairs):
+                    first, end = wordy_passages(data, first, end, length, least_words)
+                first, end = merge_spans(first, end)
                 rest = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*first.tolist(), len(data)]))
                 out.append((rest, len(data), len(data) - len(rest), len(first)))
             left, *numbers = zip(*out) if out else ((), (), (), ())
