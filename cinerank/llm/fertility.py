@@ -4,7 +4,8 @@ Ordinary prose falls into few, varied pieces. Markup, encoded data and broken te
 short pieces, into single bytes, or into the same pieces again and again. Three figures show it:
 characters per token, the share of byte pieces, and the entropy of a text's tokens. Each language
 (or script, where the language isn't known) has its own band for each figure, set from all of its
-texts of like length; a text outside any band is rejected.
+texts of like length; a text outside any band is rejected. Where these are too few, texts of the
+nearest lengths count too; where the language has too few, those of its script, or else all texts.
 
 A plain base rule comes first: texts with very few words, or that repeat themselves, fail.
 Null and empty texts have no words and fail.
@@ -28,7 +29,7 @@ WINDOW = 8
 #: Texts in two languages have high entropy, so that side is wide.
 BANDS = {"chars_per_token": (8, 15, 0.02), "byte_share": (10, 10, 0.003), "entropy": (3.5, 25, 0.1)}
 FIGURES = tuple(BANDS)
-#: Shorter texts, and bands set from fewer texts, tell nothing.
+#: Shorter texts tell nothing; a band is set from so many texts at least, if the table has them.
 LEAST_TOKENS, LEAST_TEXTS = 50, 50
 #: First codepoints of scripts, in order, and their names; what lies between is told by the start.
 SCRIPTS = ((0x0, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "other"), (0x590, "hebrew"), (0x600, "arabic"), (0x900, "indic"), (0xE00, "other"), (0x3040, "kana"), (0x3400, "han"), (0xAC00, "hangul"), (0xD7B0, "other"))
@@ -117,19 +118,44 @@ def token_figures(texts: Texts, model: bytes) -> dict[str, np.ndarray]:
 
 
 def measure(docs: DataFrame, model: bytes) -> DataFrame:
-    """All counts and figures of every document, and the group whose bands hold for it."""
+    """All counts and figures of every document, the group whose bands hold for it, and its script."""
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
 
     def judge(rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         found = base_counts(texts) | token_figures(texts, model)
-        group = [lang or script for lang, script in zip(rows.column(2).to_pylist(), scripts(texts))]
+        script = scripts(texts)
+        group = [lang or own for lang, own in zip(rows.column(2).to_pylist(), script)]
         columns = [pa.array(found[c].astype(np.int64)) for c in numbers] + [pa.array(found[c].astype(float)) for c in FIGURES]
-        return pa.record_batch([rows.column(1), pa.array(group, pa.string()), *columns], ["doc_id", "group", *numbers, *FIGURES])
+        return pa.record_batch([rows.column(1), pa.array(group, pa.string()), pa.array(script, pa.string()), *columns], ["doc_id", "group", "script", *numbers, *FIGURES])
 
-    schema = ", ".join(["doc_id long", "group string", *(f"{c} long" for c in numbers), *(f"{c} double" for c in FIGURES)])
+    schema = ", ".join(["doc_id long", "group string", "script string", *(f"{c} long" for c in numbers), *(f"{c} double" for c in FIGURES)])
     return map_texts(docs, judge, schema, keep=("doc_id", "lang"))
 
 
+def band_sources(counts: list[tuple[str, str, int, int]]) -> dict[tuple[str, str, int], tuple[str, int, int]]:
+    """Which texts set the band of each (group, script, length class): a scope, and the least and
+    greatest length class in it. counts has the number of texts of each."""
+    sizes: dict[str, dict[int, int]] = {}
+    for group, script, length, n in counts:
+        for scope in scopes(group, script):
+            own = sizes.setdefault(scope, {})
+            own[length] = own.get(length, 0) + n
+    out = {}
+    for group, script, length, _ in counts:
+        scope = next((s for s in scopes(group, script) if sum(sizes[s].values()) >= LEAST_TEXTS), "all")
+        own, reach = sizes[scope], 0
+        farthest = max(abs(other - length) for other in own)
+        while reach < farthest and sum(n for other, n in own.items() if abs(other - length) <= reach) < LEAST_TEXTS:
+            reach += 1
+        out[group, script, length] = scope, length - reach, length + reach
+    return out
+
+
+def scopes(group: str, script: str) -> tuple[str, str, str]:
+    """The sets of texts that may set a text's band, narrowest first."""
+    return f"group {group}", f"script {script}", "all"
+
+
 def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
     """All figures of every document, base_failed, and kept."""
     spark = docs.sparkSession
@@ -137,13 +163,18 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
     measure(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang"), model).write.parquet(path)
     measured = spark.read.parquet(path).withColumn("length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
     marks = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"{c}_marks") for c in FIGURES]
-    keys = ["group", "length_class"]
-    bands = measured.where(F.col("n_tokens") >= LEAST_TOKENS).groupBy(*keys).agg(F.count("*").alias("texts"), *marks).where(F.col("texts") >= LEAST_TEXTS)
+    keys, source = ["group", "script", "length_class"], ["scope", "shortest", "longest"]
+    telling = measured.where(F.col("n_tokens") >= LEAST_TOKENS)
+    sources = band_sources([tuple(r) for r in telling.groupBy(*keys).count().collect()])
+    wanted = spark.createDataFrame([(*k, *s) for k, s in sources.items()], "group string, script string, length_class long, scope string, shortest long, longest long")
+    scope = F.explode(F.array(F.concat(F.lit("group "), "group"), F.concat(F.lit("script "), "script"), F.lit("all"))).alias("scope")
+    members = telling.select(scope, "length_class", *FIGURES).join(F.broadcast(wanted.select(*source).distinct()), "scope")
+    bands = members.where("length_class between shortest and longest").groupBy(*source).agg(*marks).join(wanted, source).drop(*source)
     inside = F.lit(True)
     for c, (below, above, least) in BANDS.items():
         low, middle, high = (F.col(f"{c}_marks")[i] for i in range(3))
         inside &= F.col(c).between(middle - below * F.greatest(middle - low, F.lit(least)), middle + above * F.greatest(high - middle, F.lit(least)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    told = (F.col("n_tokens") >= LEAST_TOKENS) & F.col("texts").isNotNull()
+    told = F.col("n_tokens") >= LEAST_TOKENS
     judged = measured.join(F.broadcast(bands), keys, "left").withColumn("base_failed", failed)
-    return judged.withColumn("kept", ~F.col("base_failed") & (~told | inside)).drop("length_class", "texts", *(f"{c}_marks" for c in FIGURES))
+    return judged.withColumn("kept", ~F.col("base_failed") & (~told | inside)).drop("script", "length_class", *(f"{c}_marks" for c in FIGURES))

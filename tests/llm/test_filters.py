@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.llm import fertility, language_id, toxicity, url_filter
 from tests.llm.texts import ODD_TEXTS, prose, table
@@ -75,6 +76,17 @@ def test_garbled_text_leaves_its_languages_bands(spark):
     assert kept == [True] * 300 + [False]
 
 
+def test_texts_of_rare_lengths_and_languages_are_judged(spark):
+    """The garbled texts are made up: a very long one, and one in a language without other texts."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    rng = random.Random(22)
+    long, short = (" ".join("".join(chr(rng.randrange(0x13A0, 0x13F0)) for _ in range(6)) for _ in range(n)) for n in (3000, 30))
+    texts = [prose(rng, rng.randint(100, 400), 5000) for _ in range(300)] + [long, short]
+    docs = table(spark, texts).withColumn("lang", F.expr("if(doc_id = 301, 'xx', lang)"))
+    kept = [r.kept for r in fertility.judge_quality(docs, model).orderBy("doc_id").collect()]
+    assert kept == [True] * 300 + [False] * 2
+
+
 @pytest.fixture(scope="module")
 def insults():
     """Made-up documents: a few invented insults, some of them disguised, among invented words."""
