@@ -87,18 +87,18 @@ def memberships(docs: DataFrame, model: DomainClassifier) -> DataFrame:
     return map_texts(docs, judge, "doc_id long, n_tokens long, posteriors array<double>")
 
 
-def rate(steps: list[np.ndarray], most: float) -> Column:
-    """A document's rate after these steps, each kept between 0 and most."""
+def rate(steps: list[np.ndarray]) -> Column:
+    """A document's rate after these steps, none of which takes it below 0."""
     moves = F.array(*(F.array(*(F.lit(float(x)) for x in step)) for step in steps)) if steps else F.array().cast("array<array<double>>")
 
     def move(so_far: Column, step: Column) -> Column:
         along = F.aggregate(F.zip_with("posteriors", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
-        return F.least(F.lit(most), F.greatest(F.lit(0.0), so_far - along))
+        return F.greatest(F.lit(0.0), so_far - along)
 
     return F.when(F.col("n_tokens") > 0, F.aggregate(moves, F.lit(1.0), move)).otherwise(1.0)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, most: float = 4.0, rounds: int = 12, close: float = 0.002) -> list[np.ndarray]:
+def fit_rates(members: DataFrame, targets: np.ndarray, rounds: int = 12, close: float = 0.002) -> list[np.ndarray]:
     """Steps whose rates bring each domain's expected tokens to its target, or as near as possible.
 
     Ends after the given rounds, or when the misses are below a share `close` of all tokens."""
@@ -107,29 +107,36 @@ def fit_rates(members: DataFrame, targets: np.ndarray, most: float = 4.0, rounds
     steps: list[np.ndarray] = []
     for _ in range(rounds):
         # Only documents that a step can still move tell how far it should go.
-        free = F.when((F.col("rate") > 0) & (F.col("rate") < most), tokens).otherwise(0)
+        free = F.when(F.col("rate") > 0, tokens).otherwise(0)
         sums = [F.sum(F.col("rate") * tokens * p) for p in posterior] + [F.sum(free * p * q) for p in posterior for q in posterior]
-        found = np.array([x or 0.0 for x in members.select("n_tokens", "posteriors", rate(steps, most).alias("rate")).agg(*sums).first()])
+        found = np.array([x or 0.0 for x in members.select("n_tokens", "posteriors", rate(steps).alias("rate")).agg(*sums).first()])
         miss, curve = found[:k] - targets, found[k:].reshape(k, k)
         if np.abs(miss).max() <= close * max(targets.sum(), 1e-9):
             break
-        steps.append(np.linalg.solve(curve + 1e-3 * max(curve.trace(), 1e-9) * np.eye(k), miss))
+        # Damped by each domain's own weight, so that a rare one gets as far as a frequent one.
+        steps.append(np.linalg.solve(curve + np.diag(1e-3 * curve.diagonal() + 1e-9 * max(curve.trace(), 1e-9)), miss))
     return steps
 
 
-def mix(docs: DataFrame, labels: DataFrame, shares: dict[str, float], most: float = 4.0, growth: float = 1.0) -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, shares: dict[str, float], growth: float = 1.0, whole: str | None = None) -> DataFrame:
     """doc_id, n_tokens, posteriors, domain (the likeliest) and rate of every document.
 
     shares: the wanted share of each domain in all tokens. The mix holds growth times the tokens of
-    the documents; a domain too small for its share is repeated, at most `most` times."""
+    the documents; a domain too small for its share is repeated.
+
+    whole: a domain to take once as a whole. It sets the size of the mix instead of growth; the other
+    domains are thinned to their shares beside it, and none is repeated."""
     spark = docs.sparkSession
     model = train_classifier(docs, labels)
     path = scratch_location(spark, "memberships")
     memberships(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model).write.parquet(path)
     members = spark.read.parquet(path)
     wanted = np.array([shares.get(d, 0.0) for d in model.domains])
-    n_tokens = members.agg(F.sum("n_tokens")).first()[0] or 0
-    steps = fit_rates(members, wanted * n_tokens * growth, most) if len(model.domains) > 1 else []
+    held = np.array([x or 0.0 for x in members.agg(*(F.sum(F.col("n_tokens") * F.col("posteriors")[i]) for i in range(len(wanted)))).first()])
+    targets = wanted * held.sum() * growth
+    if whole in model.domains:
+        targets = np.minimum(wanted * held[model.domains.index(whole)] / shares[whole], held)
+    steps = fit_rates(members, targets) if len(model.domains) > 1 else []
     names = F.array(*(F.lit(d) for d in model.domains))
     likeliest = names[F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1]
-    return members.withColumns({"domain": likeliest, "rate": rate(steps, most)})
+    return members.withColumns({"domain": likeliest, "rate": rate(steps)})
