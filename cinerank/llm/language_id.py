@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cinerank.llm.ngrams import bounded_sample, trigrams
+from cinerank.llm.ngrams import sample_of_each, trigrams
 from cinerank.llm.textbatch import Texts, map_texts
 
 DIMS = 2048
@@ -50,8 +50,8 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit(labelled: DataFrame, per_language: int = 4, sample_rows: int = 6000, rejected: float = 0.002) -> Centroids:
-    """Learn from doc_id, text and lang; sample_rows bounds how many rows the fit uses.
+def fit(labelled: DataFrame, per_language: int = 4, sample_rows: int = 1500, rejected: float = 0.002) -> Centroids:
+    """Learn from doc_id, text and lang; sample_rows bounds how many rows of each language the fit uses.
 
     rejected: the share of a centroid's own training texts that lie beyond its radius."""
 
@@ -60,7 +60,7 @@ def fit(labelled: DataFrame, per_language: int = 4, sample_rows: int = 6000, rej
         return pa.record_batch([rows.column(1), pa.array([row.tobytes() for row in counts], pa.binary())], ["lang", "counts"])
 
     usable = labelled.select("doc_id", "text", "lang").where("lang is not null")
-    sample = map_texts(bounded_sample(usable, sample_rows), vectors, "lang string, counts binary", keep=("lang",)).toArrow()
+    sample = map_texts(sample_of_each(usable, "lang", sample_rows), vectors, "lang string, counts binary", keep=("lang",)).toArrow()
     lang = np.array(sample.column("lang").to_pylist(), object)
     counts = np.frombuffer(b"".join(sample.column("counts").to_pylist()), np.uint16).reshape(-1, DIMS)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.ngrams import bounded_sample, stored_sample, trigrams
+from cinerank.llm.ngrams import sample_of_each, stored_sample, trigrams
 from cinerank.llm.textbatch import Texts, map_texts
 from cinerank.session import scratch_location
 
@@ -48,16 +48,19 @@ def features(counts: np.ndarray) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, steps: int = 600) -> DomainClassifier:
+def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, steps: int = 600) -> DomainClassifier:
     """Learn from documents (doc_id, text) and labels (doc_id, domain); sample_rows bounds the
-    documents that are used."""
+    documents of each domain that are used.
+
+    A domain that was sampled more thinly than others is more likely than the sample says; the bias
+    makes up for it."""
 
     def vectors(rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         counts = np.concatenate([np.minimum(c, 65535).astype(np.uint16) for _, _, c in trigrams(texts, DIMS)])
-        return pa.record_batch([rows.column(1), pa.array([row.tobytes() for row in counts], pa.binary())], ["domain", "counts"])
+        return pa.record_batch([*rows.columns[1:], pa.array([row.tobytes() for row in counts], pa.binary())], ["domain", "share", "counts"])
 
-    sample = stored_sample(docs, bounded_sample(labels.select("doc_id", "domain").where("domain is not null"), sample_rows))
-    rows = map_texts(sample, vectors, "domain string, counts binary", keep=("domain",)).toArrow()
+    sample = stored_sample(docs, sample_of_each(labels.select("doc_id", "domain").where("domain is not null"), "domain", sample_rows))
+    rows = map_texts(sample, vectors, "domain string, share double, counts binary", keep=("domain", "share")).toArrow()
     names = np.array(rows.column("domain").to_pylist(), object)
     domains = sorted(set(names)) or ["all"]
     x = features(np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint16).reshape(-1, DIMS))
@@ -73,6 +76,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000
         speed_b = 0.9 * speed_b - 0.5 * miss.sum(0)
         model.weights += speed_w
         model.bias += speed_b
+    if len(y):
+        drawn = np.array([rows.column("share").to_numpy()[names == d][0] for d in domains])
+        model.bias -= np.log(drawn).astype(np.float32)
     return model
 
 

@@ -57,6 +57,14 @@ def bounded_sample(labelled: DataFrame, rows: int) -> DataFrame:
     return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def sample_of_each(labelled: DataFrame, kind: str, rows: int) -> DataFrame:
+    """About this many rows of each kind at most, so that rare kinds are learned too, and `share`:
+    the part of its kind that was drawn. The same rows on every run."""
+    shares = labelled.groupBy(kind).agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    return labelled.join(F.broadcast(shares), kind).where(place < F.col("share") * (1 << 40))
+
+
 def stored_sample(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """The sampled rows with their documents' text, stored so that several passes read only them.
 

@@ -129,6 +129,14 @@ def test_languages_are_told_apart(spark):
     assert [i for i, text in enumerate(ODD_TEXTS) if odd[i] == "und"] == [i for i, t in enumerate(ODD_TEXTS) if not any(c.isalpha() for c in t or "")]
 
 
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(23)
+    rows = [(i, " ".join("".join(rng.choice("жзиклм" if i % 500 == 7 else "bcdaei") for _ in range(5)) for _ in range(30)), "cc" if i % 500 == 7 else "aa") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs, sample_rows=20)
+    assert [r.lang_pred for r in language_id.identify(docs.where("doc_id % 500 = 7"), model).collect()] == ["cc"] * 4
+
+
 def test_an_untrained_language_model_knows_nothing(spark):
     docs = table(spark, ["some text"])
     model = language_id.fit(docs.where("false"))

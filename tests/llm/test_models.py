@@ -58,6 +58,17 @@ def test_rates_meet_the_targets(spark):
     assert np.allclose(got / got.sum(), [shares[d] for d in ("chat", "code", "news")], atol=0.01)
 
 
+def test_a_rare_domain_is_learned_and_reaches_its_share(spark):
+    rng = random.Random(18)
+    texts = [" ".join("".join(rng.choice("uvwxyz" if i % 100 == 0 else "abcdef") for _ in range(4)) for _ in range(30)) for i in range(3000)]
+    labels = spark.createDataFrame([(i, "chat" if i % 100 == 0 else "news") for i in range(3000)], "doc_id long, domain string")
+    model = mixing.train_classifier(table(spark, texts), labels, sample_rows=25)
+    assert model.domains == ["chat", "news"]
+    rows = mixing.mix(table(spark, texts), labels, {"news": 0.8, "chat": 0.2}).collect()
+    total = sum(r.rate * r.n_tokens for r in rows)
+    assert abs(sum(r.rate * r.n_tokens for r in rows if r.doc_id % 100 == 0) / total - 0.2) < 0.02
+
+
 def test_without_labels_every_rate_is_one(spark):
     rows = mixing.mix(table(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, domain string"), {"x": 1.0}).collect()
     assert [r.rate for r in rows] == [1.0, 1.0]
