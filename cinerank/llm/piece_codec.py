@@ -215,6 +215,13 @@ def codec_of(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def probe(texts: Texts) -> int:
+    """The text to check against the library: of median length among those that aren't empty."""
+    order = np.argsort(texts.lengths, kind="stable")
+    empty = len(texts) - np.count_nonzero(texts.lengths)
+    return int(order[(empty + len(texts) - 1) // 2])
+
+
 def encode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The kept columns and each text's ids, closed by the end id. A null text counts as empty."""
     schema = df.select(*keep).schema.add(ids, T.ArrayType(T.IntegerType()))
@@ -225,9 +232,9 @@ def encode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", ke
             for first, end, texts in split(batch.column(0)):
                 flat, counts = codec.encode(texts)
                 stops = np.cumsum(counts)
-                probe = int(texts.lengths.argmin())
-                if codec.library.encode(texts.text(probe).decode()) != flat[stops[probe] - counts[probe] : stops[probe]].tolist():
-                    raise ValueError(f"the sentencepiece library encodes a text of {texts.lengths[probe]} bytes otherwise")
+                i = probe(texts)
+                if codec.library.encode(texts.text(i).decode()) != flat[stops[i] - counts[i] : stops[i]].tolist():
+                    raise ValueError(f"the sentencepiece library encodes a text of {texts.lengths[i]} bytes otherwise")
                 flat = np.insert(flat, stops, codec.end_id)
                 column = pa.ListArray.from_arrays(np.r_[0, stops + np.arange(1, len(stops) + 1)].astype(np.int32), flat)
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns[1:], column], [*keep, ids])

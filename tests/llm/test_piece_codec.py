@@ -2,6 +2,7 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -36,5 +37,13 @@ def test_decodes_ids_that_spell_no_text(spark, model):
     assert decoded == {i: library.decode(x or []) for i, x in enumerate(ids)}
 
 
+def test_a_wrong_encoding_of_ordinary_text_is_noticed(model):
+    codec = piece_codec.PieceCodec(model)
+    texts = ["", "a", "b", *(prose(random.Random(i), 40) for i in range(6))]
+    data = "".join(texts).encode()
+    batch = piece_codec.Texts(np.frombuffer(data, np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)]))
+    assert batch.lengths[piece_codec.probe(batch)] > 100
+
+
 def test_no_documents(spark, model):
     assert piece_codec.encoded_digests(table(spark, [None]).where("false"), model).collect() == []
