@@ -8,9 +8,9 @@ Words are hashed to a fixed vocabulary, whose frequencies are counted over all d
 network predicts a word's class: the most frequent words have one each, rarer ones share classes of
 like frequency, within which a word is as likely as it is frequent.
 
-The network is plain numpy. Every partition trains a copy on windows from its own documents, and the
-copies are averaged by the number of their windows, for some rounds. So what it learns from grows
-with the corpus, and nothing but the network itself reaches the driver.
+The network is plain numpy and learns from every word of every document. Copies of it are trained
+where the documents are, one for each million or so of windows, and averaged by the number of their
+windows, for some rounds. Nothing but the network itself reaches the driver.
 
 Null and empty texts have no words, score 0 and mean null.
 """
@@ -25,8 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.textbatch import Texts, map_texts
-from cinerank.session import scratch_location
+from cinerank.llm.textbatch import Texts, map_texts, split
 
 WORDS = 8192
 PLACES = (-2, -1, 1, 2)
@@ -34,6 +33,8 @@ CLASSES, OWN_CLASS = 64, 40
 HIDDEN = 12
 #: The network's numbers travel in this many pieces, so that several tasks can average them.
 PIECES = 16
+#: Windows that a copy of the network learns from before it is sent to be averaged.
+COPY_WINDOWS = 1_000_000
 
 
 def windows(texts: Texts) -> np.ndarray:
@@ -118,33 +119,34 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     return np.bincount(rows.column("word").to_numpy(), rows.column("n").to_numpy(), WORDS)
 
 
-def sampled_windows(docs: DataFrame, one_in: int) -> DataFrame:
-    """Windows around one word in so many of every document, chosen by the words themselves."""
-
-    def choose(_: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
-        seen = windows(texts)
-        mark = (seen.astype(np.uint64) @ np.array([3, 5, 7, 11, 13], np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
-        seen = seen[mark % np.uint64(one_in) == 0]
-        return pa.record_batch([pa.array([seen.tobytes()], pa.binary())], ["windows"])
-
-    return map_texts(docs, choose, "windows binary", keep=())
+def part_of_windows(texts: Texts, part: int, parts: int) -> np.ndarray:
+    """The windows around every word whose place in its text falls to this part, in mixed order."""
+    seen, n = windows(texts), texts.per_text(texts.words[0])
+    place = np.arange(len(seen)) - np.repeat(np.cumsum(n) - n, n)
+    return np.random.default_rng(len(seen)).permutation(seen[place % parts == part])
 
 
-def train_round(examples: DataFrame, network: Network, speed: float, batch: int = 256) -> Network:
-    """Train a copy of the network on each partition's windows; return their weighted mean."""
-    shared = examples.sparkSession.sparkContext.broadcast(network)
+def train_round(docs: DataFrame, network: Network, speed: float, part: int = 0, parts: int = 1, batch: int = 256) -> Network:
+    """Train copies of the network on one part of each document's windows; return their weighted mean."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value.with_numbers(shared.value.numbers())
-        n = 0
+        own, n = shared.value.with_numbers(shared.value.numbers()), 0
         for rows in batches:
-            seen = np.frombuffer(b"".join(rows.column(0).to_pylist()), np.int32).reshape(-1, len(PLACES) + 1)
-            for first in range(0, len(seen), batch):
-                own.learn(seen[first : first + batch], speed)
-            n += len(seen)
+            for _, _, texts in split(rows.column(0)):
+                seen = part_of_windows(texts, part, parts)
+                for first in range(0, len(seen), batch):
+                    own.learn(seen[first : first + batch], speed)
+                n += len(seen)
+                if n >= COPY_WINDOWS:
+                    yield in_pieces(own, n)
+                    own, n = shared.value.with_numbers(shared.value.numbers()), 0
         if n:
-            pieces = np.array_split(own.numbers().astype(np.float64) * n, PIECES)
-            yield pa.record_batch([pa.array(range(PIECES), pa.int32()), pa.array([float(n)] * PIECES), pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "n", "numbers"])
+            yield in_pieces(own, n)
+
+    def in_pieces(own: Network, n: int) -> pa.RecordBatch:
+        pieces = np.array_split(own.numbers().astype(np.float64) * n, PIECES)
+        return pa.record_batch([pa.array(range(PIECES), pa.int32()), pa.array([float(n)] * PIECES), pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "n", "numbers"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, list] = {}
@@ -157,18 +159,17 @@ def train_round(examples: DataFrame, network: Network, speed: float, batch: int
             yield pa.record_batch([pa.array([piece], pa.int32()), pa.array([n]), pa.array([(total / n).tobytes()], pa.binary())], ["piece", "n", "numbers"])
 
     schema = "piece int, n double, numbers binary"
-    rows = examples.mapInArrow(train, schema).repartition("piece").mapInArrow(add, schema).toArrow().sort_by("piece")
+    rows = docs.select("text").mapInArrow(train, schema).repartition("piece").mapInArrow(add, schema).toArrow().sort_by("piece")
     return network.with_numbers(np.frombuffer(b"".join(rows.column("numbers").to_pylist()))) if len(rows) else network
 
 
-def train(docs: DataFrame, one_in: int = 20, rounds: int = 2) -> Network:
-    """Train on one window in so many of every document."""
-    spark = docs.sparkSession
-    path = scratch_location(spark, "windows")
-    sampled_windows(docs, one_in).write.parquet(path)
+def train(docs: DataFrame, passes: int = 1, parts: int = 2) -> Network:
+    """Train on all windows of every document, as often as there are passes.
+
+    A pass takes one part of the windows after the other; the copies are averaged after each."""
     network = Network.start(word_counts(docs))
-    for done in range(rounds):
-        network = train_round(spark.read.parquet(path), network, speed=1 / (2 + done))
+    for done in range(passes * parts):
+        network = train_round(docs, network, 1 / (2 + done), done % parts, parts)
     return network
 
 

@@ -83,7 +83,7 @@ def test_the_network_uses_both_sides(spark):
         topics = [rng.randrange(20) for _ in range(60)]
         texts.append(" ".join(f"left{t} mid{t} right{t}" for t in topics))
     docs = table(spark, texts)
-    trained = masked_lm.train(docs, one_in=1, rounds=6)
+    trained = masked_lm.train(docs, passes=6, parts=1)
     plain = masked_lm.Network.start(masked_lm.word_counts(docs))
     fresh = table(spark, texts[:20] + ODD_TEXTS)
     mean = {name: masked_lm.pseudo_likelihood(fresh, model).orderBy("doc_id").collect() for name, model in (("trained", trained), ("plain", plain))}
@@ -97,6 +97,16 @@ def test_the_network_uses_both_sides(spark):
     assert len(empty) == 4 and all(r.log_likelihood == 0 and r.mean_log_likelihood is None for r in empty)
 
 
+def test_every_window_is_learned_once_a_pass():
+    texts = ["the same sentence stands here"] * 30 + [prose(random.Random(19), 50), *ODD_TEXTS]
+    data = "".join(t or "" for t in texts).encode()
+    offsets = np.cumsum([0, *(len((t or "").encode()) for t in texts)])
+    whole = masked_lm.Texts(np.frombuffer(data, np.uint8), offsets)
+    parts = [masked_lm.part_of_windows(whole, part, 2) for part in range(2)]
+    assert min(map(len, parts)) > 0
+    assert sorted(map(tuple, np.concatenate(parts))) == sorted(map(tuple, masked_lm.windows(whole)))
+
+
 def test_probabilities_of_all_words_sum_to_one():
     network = masked_lm.Network.start(np.random.default_rng(15).integers(0, 50, masked_lm.WORDS))
     for _ in range(20):
