@@ -15,7 +15,9 @@ sets is lost, and equal sets are joined once.
    inequality). Cells are joined the same way until they are small or stop shrinking, then exactly.
    A region sends on the links that connect its members, never all pairs.
 
-A region whose sets don't fit a task is cut into blocks; every pair of blocks is joined on its own.
+A region of many members is never in one task. All its sets are compared with that of its smallest
+member first. Those that link to it are connected already, so only the others still have to meet
+every set. Sets that don't fit a task are cut into blocks, and pairs of blocks are joined.
 
 Null and blank texts have an empty set and link with nothing. Repeated rows are copies. A row without
 an id gets the group of its copies, or none.
@@ -41,6 +43,8 @@ PARTS, LONG, FINE_PARTS = 256, 4096, 2048
 ORDER_SAMPLE, ORDER_SHINGLES = 20_000, 100_000
 #: Shingles of a region's sets that a task holds at once.
 BLOCK_SHINGLES = 1_500_000
+#: Members up to which a region's profiles are compared in one task.
+REGION_MEMBERS = 4_000
 #: Bits of the id bitmap, 32 in a row of it: at most 262,144 small rows go to every executor.
 BITMAP_BITS = 1 << 23
 
@@ -208,11 +212,37 @@ def probable_members(docs: DataFrame, members: DataFrame) -> DataFrame:
     return passed.select(*docs.columns)
 
 
+def compare_with_smallest(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """The members (region, doc_id, n_shingles) and near: whether each links to its region's smallest."""
+
+    def sets(rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
+        code, size = shingle_sets(texts, width)
+        return pa.record_batch([rows.column(1), pa.ListArray.from_arrays(np.r_[0, np.cumsum(size)].astype(np.int32), code.view(np.int64))], ["region", "smallest"])
+
+    def compare(rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
+        code, size = shingle_sets(texts, width)
+        near, ends = [], np.cumsum(size)
+        for smallest, first, end in zip(rows.column(4), ends - size, ends):
+            other = smallest.values.to_numpy()
+            both = np.isin(code[first:end].view(np.int64), other, assume_unique=True).sum()
+            near.append(bool(both * 100 >= (end - first + len(other) - both) * percent))
+        return pa.record_batch([*rows.columns[1:4], pa.array(near, pa.bool_())], ["region", "doc_id", "n_shingles", "near"])
+
+    docs = docs.select("doc_id", "text")
+    regions = F.broadcast(members.select(F.col("region").alias("doc_id")).distinct())
+    smallest = map_texts(docs.join(regions, "doc_id").dropDuplicates(["doc_id"]), sets, "region long, smallest array<long>")
+    texts = probable_members(docs, members).join(members, "doc_id").join(F.broadcast(smallest), "region")
+    return map_texts(texts, compare, "region long, doc_id long, n_shingles long, near boolean", keep=("region", "doc_id", "n_shingles", "smallest"))
+
+
 def region_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b), a > b, that connect the documents of each region; members has region, doc_id, n_shingles."""
-    weight = members.groupBy("region").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    """Links (a, b), a > b, that connect the documents of each region; members has region, doc_id,
+    n_shingles and near. Near members are connected already and don't meet each other."""
+    blocks = [F.ceil(F.sum(F.when(F.col("near") == near, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES).cast("int") for near in (False, True)]
+    weight = members.groupBy("region").agg(blocks[0].alias("blocks"), blocks[1].alias("near_blocks")).where("blocks > 0")
+    place = F.xxhash64("doc_id")
+    own = F.when(F.col("near"), F.col("blocks") + F.pmod(place, F.greatest("near_blocks", F.lit(1)))).otherwise(F.pmod(place, F.col("blocks"))).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") + F.when(F.col("near"), 0).otherwise(F.col("near_blocks")) - 1))
     placed = (
         members.join(weight, "region").select("region", "doc_id", own.alias("own"), other.alias("other"))
         .select("region", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -253,7 +283,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     leading = firsts.select("doc_id", F.explode("leading").alias("shingle"))
     pivots = leading.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.count("*").alias("n")).where("n > 1").drop("n")
-    regions = leading.join(pivots, "shingle").select("region", "doc_id").distinct()
+    leading.join(pivots, "shingle").select("region", "doc_id").distinct().write.parquet(f"{folder}/regions")
+    regions = spark.read.parquet(f"{folder}/regions")
+    large = F.broadcast(regions.groupBy("region").count().where(F.col("count") > REGION_MEMBERS).select("region"))
 
     def keep_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for region in sorted_groups(batches, ["region"]):
@@ -261,11 +293,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             if near.any():
                 yield from region.select(["region", "doc_id", "n_shingles"]).filter(pa.array(near)).to_batches()
 
-    profiled = regions.join(firsts.select("doc_id", "n_shingles", "profile"), "doc_id")
+    profiled = regions.join(large, "region", "left_anti").join(firsts.select("doc_id", "n_shingles", "profile"), "doc_id")
     profiled.repartition("region").sortWithinPartitions("region").mapInArrow(keep_possible, "region long, doc_id long, n_shingles long").write.parquet(f"{folder}/members")
-    region_links(docs, spark.read.parquet(f"{folder}/members"), width, percent).write.parquet(f"{folder}/links")
-
-    roots = connected_components(spark.read.parquet(f"{folder}/links"), f"{folder}/components")
+    crowd = regions.join(large, "region").join(firsts.select("doc_id", "n_shingles"), "doc_id").select("region", "doc_id", "n_shingles")
+    crowd.write.parquet(f"{folder}/crowd")
+    compare_with_smallest(docs, spark.read.parquet(f"{folder}/crowd"), width, percent).write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+    members = spark.read.parquet(f"{folder}/members").withColumn("near", F.lit(False)).unionByName(compared)
+    region_links(docs, members, width, percent).write.parquet(f"{folder}/links")
+
+    near = compared.where("near and doc_id > region").select(F.col("doc_id").alias("a"), F.col("region").alias("b"))
+    roots = connected_components(spark.read.parquet(f"{folder}/links").unionByName(near).distinct(), f"{folder}/components")
     grouped = classes.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left").select(*prints, F.coalesce("root", "first_id").alias("component"))
     own = signed.select("doc_id", *prints)
     return own.join(grouped, prints, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

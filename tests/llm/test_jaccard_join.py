@@ -44,6 +44,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, found)) == groups_by_brute_force(texts, 4, 85)
 
 
+@pytest.mark.parametrize("block", [jaccard_join.BLOCK_SHINGLES, 150])
+def test_large_regions_are_never_gathered(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "REGION_MEMBERS", 2)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    filtered = spark.sparkContext.accumulator(0)
+
+    def count(size, profiles, percent, known=jaccard_join.possible_partners):
+        filtered.add(int(len(size) > 2))
+        return known(size, profiles, percent)
+
+    monkeypatch.setattr(jaccard_join, "possible_partners", count)
+    texts = [*ODD_TEXTS, *near_copies(random.Random(20)), *near_copies(random.Random(21))]
+    found = jaccard_join.near_duplicate_groups(table(spark, texts), width=4, percent=85).collect()
+    assert sorted(map(tuple, found)) == groups_by_brute_force(texts, 4, 85)
+    assert filtered.value == 0
+
+
 def test_a_large_region_is_connected_exactly():
     rng = np.random.default_rng(4)
     base = rng.integers(0, 1 << 60, 60)
