@@ -12,7 +12,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import fertility, jaccard_join, language_id, masked_lm, mixing, piece_codec, product_search, suffix_dedup, toxicity, url_filter
+from cinerank.llm import (
+    contamination, divergence, fertility, jaccard_join, language_id, masked_lm, mixing, piece_codec, product_search, suffix_dedup,
+    toxicity, url_filter,
+)
 
 
 #: Whole top-level domains that the crawl doesn't want, or languages of a site, and exceptions.
@@ -100,3 +103,15 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors with the greatest inner product for every twentieth vector."""
     return product_search.top_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words that the benchmark has too."""
+    found = contamination.benchmark_hits(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    items = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the terms that mark each source."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
