@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.textbatch import Texts
+from cinerank.llm.textbatch import CHUNK_BYTES, Texts
 from cinerank.session import scratch_location
 
 ROWS_AT_ONCE = 256
@@ -31,30 +31,40 @@ def trigrams(texts: Texts, dims: int, letters_only: bool = False) -> Iterator[tu
 
     Every text has a space put before and after it. letters_only: lower-case letters; everything
     else counts as a space, and three spaces in a row don't count. dims is a power of two."""
-    shift = np.uint32(33 - dims.bit_length())
     for first in range(0, len(texts), ROWS_AT_ONCE):
         end = min(first + ROWS_AT_ONCE, len(texts))
         offsets = texts.offsets[first : end + 1]
         data = np.insert(texts.data[offsets[0] : offsets[-1]], np.repeat(offsets - offsets[0], 2)[1:-1], 32)
-        offsets = offsets - offsets[0] + 2 * np.arange(end - first + 1)
-        code = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-        if letters_only:
-            code = _letters()[code]
-        begins = np.cumsum(np.r_[0, (data & 0xC0) != 0x80])[offsets]
-        owner = np.repeat(np.arange(end - first), np.diff(begins))
-        mixed = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA6B) ^ code[2:] * np.uint32(0xC2B2AE35)
-        bucket = (mixed * np.uint32(0x27D4EB2F) >> shift).astype(np.int64)
-        same = owner[: len(bucket)] == owner[2 : len(bucket) + 2]
-        if letters_only:
-            same &= (code[:-2] != 32) | (code[1:-1] != 32) | (code[2:] != 32)
-        counts = np.bincount((owner[: len(bucket)] * dims + bucket)[same], minlength=(end - first) * dims)
-        yield first, end, counts.reshape(-1, dims)
-
-
-def bounded_sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """About this many rows at most, the same ones on every run: those whose id hashes lowest."""
-    share = min(1.0, rows / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        spaced = Texts(data, offsets - offsets[0] + 2 * np.arange(end - first + 1))
+        yield first, end, sum(_count(part, dims, letters_only) for part in _blocks(spaced))
+
+
+def _blocks(texts: Texts) -> Iterator[Texts]:
+    """The texts as they are, or one long text in blocks, each with the last two characters before it."""
+    if not texts.long:
+        yield texts
+        return
+    begins = np.flatnonzero((texts.data & 0xC0) != 0x80)
+    step = CHUNK_BYTES // 4
+    for first in range(0, len(begins), step):
+        start, end = begins[max(0, first - 2)], begins[first + step] if first + step < len(begins) else len(texts.data)
+        yield Texts(texts.data[start:end], np.clip(texts.offsets, start, end) - start)
+
+
+def _count(texts: Texts, dims: int, letters_only: bool) -> np.ndarray:
+    shift = np.uint32(33 - dims.bit_length())
+    code = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    if letters_only:
+        code = _letters()[code]
+    begins = np.cumsum(np.r_[0, (texts.data & 0xC0) != 0x80])[texts.offsets]
+    owner = np.repeat(np.arange(len(texts)), np.diff(begins))
+    mixed = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA6B) ^ code[2:] * np.uint32(0xC2B2AE35)
+    bucket = (mixed * np.uint32(0x27D4EB2F) >> shift).astype(np.int64)
+    same = owner[: len(bucket)] == owner[2 : len(bucket) + 2]
+    if letters_only:
+        same &= (code[:-2] != 32) | (code[1:-1] != 32) | (code[2:] != 32)
+    counts = np.bincount((owner[: len(bucket)] * dims + bucket)[same], minlength=len(texts) * dims)
+    return counts.reshape(-1, dims)
 
 
 def sample_of_each(labelled: DataFrame, kind: str, rows: int) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.llm.textbatch import Texts, runs, split
+from cinerank.llm.textbatch import CHUNK_BYTES, Texts, runs, split
 
 SPACE = "▁"
 NEVER = np.int32(2**31 - 1)
@@ -155,9 +155,29 @@ class PieceCodec:
         """(ids of all texts, number of ids of each text), without an end id."""
         full = texts.lengths > 0
         spaced = Texts(np.insert(texts.data, texts.offsets[:-1][full], 32), texts.offsets + np.r_[0, np.cumsum(full)])
+        if not spaced.long:
+            return self._encode_spaced(spaced)
+        parts = [self._encode_spaced(Texts(part, np.array([0, len(part)])))[0] for part in self._blocks(spaced.data)]
+        return np.concatenate(parts), np.array([sum(map(len, parts))])
+
+    def _blocks(self, data: np.ndarray) -> Iterator[np.ndarray]:
+        """Cut a long text at places that no piece spans."""
+        start = 0
+        at = np.flatnonzero((data & 0xC0) != 0x80)
+        for place in range(CHUNK_BYTES, len(at), CHUNK_BYTES):
+            near = at[place : place + CHUNK_BYTES]
+            letter = self.letter[np.frombuffer(data[near[0] : near[-1]].tobytes().decode().encode("utf-32-le"), np.uint32)]
+            apart = np.flatnonzero(~self.joined[letter[:-1], letter[1:]])
+            if len(apart):
+                yield data[start : near[apart[0] + 1]]
+                start = near[apart[0] + 1]
+        yield data[start:]
+
+    def _encode_spaced(self, spaced: Texts) -> tuple[np.ndarray, np.ndarray]:
+        full = spaced.lengths > 0
         code = np.frombuffer(spaced.data.tobytes().decode().encode("utf-32-le"), np.uint32)
         if not len(code):
-            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(spaced), np.int64)
         at = np.flatnonzero((spaced.data & 0xC0) != 0x80)
         letter = self.letter[code]
         symbol = np.where(letter > 0, self.symbol[letter], NO_PIECE + code.astype(np.int32))
@@ -223,7 +243,9 @@ def probe(texts: Texts) -> int:
 
 
 def encode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The kept columns and each text's ids, closed by the end id. A null text counts as empty."""
+    """The kept columns and each text's ids, closed by the end id. A null text counts as empty.
+
+    In every chunk, one text that isn't too long for it is encoded by the library too and compared."""
     schema = df.select(*keep).schema.add(ids, T.ArrayType(T.IntegerType()))
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +255,7 @@ def encode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", ke
                 flat, counts = codec.encode(texts)
                 stops = np.cumsum(counts)
                 i = probe(texts)
-                if codec.library.encode(texts.text(i).decode()) != flat[stops[i] - counts[i] : stops[i]].tolist():
+                if not texts.long and codec.library.encode(texts.text(i).decode()) != flat[stops[i] - counts[i] : stops[i]].tolist():
                     raise ValueError(f"the sentencepiece library encodes a text of {texts.lengths[i]} bytes otherwise")
                 flat = np.insert(flat, stops, codec.end_id)
                 column = pa.ListArray.from_arrays(np.r_[0, stops + np.arange(1, len(stops) + 1)].astype(np.int32), flat)

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.textbatch import Texts, map_texts, runs, sorted_groups
+from cinerank.llm.textbatch import CHUNK_BYTES, Texts, map_texts, runs, sorted_groups
 from cinerank.session import scratch_location
 
 ANCHOR_BYTES = 32
@@ -46,7 +46,16 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def segments(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, number of windows, anchor, hash of the anchor string) of every segment."""
+    """(first window, number of windows, anchor, hash of the anchor string) of every segment.
+
+    A long text is cut into blocks that overlap, so that each window lies in one; a cut ends a segment."""
+    if texts.long:
+        parts = []
+        for begin in range(0, len(texts.data) - length + 1, CHUNK_BYTES):
+            end = min(begin + CHUNK_BYTES + length - 1, len(texts.data))
+            start, windows, anchor, core = segments(Texts(texts.data[begin:end], np.clip(texts.offsets, begin, end) - begin), length)
+            parts.append((start + begin, windows, anchor + begin, core))
+        return tuple(map(np.concatenate, zip(*parts)))
     size = len(texts.data)
     none = np.zeros(0, np.int64)
     if size < length:
@@ -249,10 +258,20 @@ def wordy_passages(data: bytes, first: np.ndarray, end: np.ndarray, length: int,
     return first[wordy], end[wordy]
 
 
-def without_repeats(docs: DataFrame, length: int = 400, keep: tuple[str, ...] = ("doc_id",), least_words: int = 0) -> DataFrame:
+def whole_characters(data: bytes, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans, widened so that none begins or ends within a character."""
+    inside = np.r_[(np.frombuffer(data, np.uint8) & 0xC0) == 0x80, False]
+    for _ in range(3):
+        first, end = first - inside[first], end + inside[end]
+    return first, end
+
+
+def without_repeats(
+    docs: DataFrame, length: int = 400, keep: tuple[str, ...] = ("doc_id",), least_words: int = 0, characters: bool = False
+) -> DataFrame:
     """The kept columns, left (the remaining bytes), n_bytes, n_removed and n_spans of every document.
 
-    least_words: repeated passages of fewer words stay."""
+    least_words: repeated passages of fewer words stay. characters: a character that is cut goes whole."""
     counts = ["n_bytes", "n_removed", "n_spans"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,6 +283,8 @@ def without_repeats(docs: DataFrame, length: int = 400, keep: tuple[str, ...] =
                 first, end = pairs[:, 0], pairs[:, 1]
                 if least_words and len(pairs):
                     first, end = wordy_passages(data, first, end, length, least_words)
+                if characters:
+                    first, end = whole_characters(data, first, end)
                 first, end = merge_spans(first, end)
                 rest = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*first.tolist(), len(data)]))
                 out.append((rest, len(data), len(data) - len(rest), len(first)))

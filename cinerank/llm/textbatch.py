@@ -2,19 +2,22 @@
 
 Operators that must look at every byte of every text do so here, a few megabytes at a time, with
 array operations instead of a Python loop per word. A null text counts as empty.
+
+Spark keeps its Python processes, so what they hold adds up over a job. Chunks are small enough that the
+arrays over them don't matter, and a text of many chunks is worked off in blocks of that size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -27,15 +30,13 @@ IS_WORD_BYTE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
-_powers: dict[int, np.ndarray] = {}
-
 
-def _powers_of(base: int, n: int) -> np.ndarray:
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+@lru_cache(2)
+def _powers_of(base: int) -> np.ndarray:
+    """Powers for every place of the longest array that is hashed at once."""
+    steps = np.full(2 * CHUNK_BYTES + 1, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -83,16 +84,42 @@ class Texts:
         """How many of the ascending positions lie in each text."""
         return np.diff(np.searchsorted(positions, self.offsets))
 
+    @property
+    def long(self) -> bool:
+        """Whether one text is so long that it has to be worked off in blocks."""
+        return len(self.data) > 2 * CHUNK_BYTES
+
     @cached_property
     def _prefix(self) -> np.ndarray:
         out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _powers_of(_MULTIPLIER, len(self.data)), out=out[1:])
+        np.cumsum(_BYTE_VALUES[self.data] * _powers_of(_MULTIPLIER)[: len(self.data)], out=out[1:])
         return out
 
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hash of the bytes of each span; equal bytes give equal hashes."""
-        inverse = _powers_of(_INVERSE, len(self.data) + 1)
-        return mix((self._prefix[ends] - self._prefix[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        """64-bit hash of the bytes of each span; equal bytes give equal hashes.
+
+        In a long text, neither starts nor ends may descend."""
+        if not self.long:
+            return mix((self._prefix[ends] - self._prefix[starts]) * _powers_of(_INVERSE)[starts] + (ends - starts).astype(np.uint64))
+        out, first = np.empty(len(starts), np.uint64), 0
+        while first < len(starts):
+            begin = int(starts[first])
+            last = max(first + 1, int(np.searchsorted(ends, begin + CHUNK_BYTES, "right")))
+            end = int(ends[last - 1])
+            if end - begin <= 2 * CHUNK_BYTES:
+                block = Texts(self.data[begin:end], np.array([0, end - begin]))
+                out[first:last] = block.hash_spans(starts[first:last] - begin, ends[first:last] - begin)
+            else:
+                out[first] = self._hash_long(begin, end)
+            first = last
+        return out
+
+    def _hash_long(self, start: int, end: int) -> np.uint64:
+        total = end - start
+        for at in range(start, end, CHUNK_BYTES):
+            values = _BYTE_VALUES[self.data[at : min(at + CHUNK_BYTES, end)]]
+            total += int((values * _powers_of(_MULTIPLIER)[: len(values)]).sum()) * pow(_MULTIPLIER, at - start, 1 << 64)
+        return mix(np.array([total % (1 << 64)], np.uint64))[0]
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:

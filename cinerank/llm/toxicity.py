@@ -6,7 +6,8 @@ word beginnings and whole words with the evidence that each gives, learned from
 Aho-Corasick automaton finds all of them in one pass; hits within an exception phrase don't count.
 The evidence of a text is divided by the square root of its length and turned into a probability.
 
-Null and empty texts hold no evidence. Without a toxic training text nothing counts as toxic.
+Null and empty texts hold no evidence. Without a toxic training text, or words that mark such texts,
+nothing counts as toxic.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.ngrams import bounded_sample, stored_sample
+from cinerank.llm.ngrams import sample_of_each, stored_sample
 from cinerank.llm.textbatch import Texts, map_texts
 
 #: Cyrillic and Greek letters that look like Latin ones, and what they look like.
@@ -88,7 +89,8 @@ def _evidence(lexicon: Lexicon, texts: Texts) -> np.ndarray:
             for a, b, weight in hits:
                 if weight is not None and not any(x <= a and b <= y for x, y in spared):
                     best[a] = max(weight, best.get(a, 0.0))
-            out[i] = sum(best.values()) / np.sqrt(len(text.split()))
+            blank = np.frombuffer(text.encode("latin-1"), np.uint8) == 32
+            out[i] = sum(best.values()) / np.sqrt(np.count_nonzero(blank[:-1] & ~blank[1:]))
     return out
 
 
@@ -114,8 +116,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, candidate
     """Learn a lexicon from documents (doc_id, text) and labels (doc_id, toxic: 0 or 1).
 
     sample_rows bounds the documents used of each label, candidates the entries that are weighed."""
-    chosen = [bounded_sample(labels.select("doc_id", "toxic").where(F.col("toxic") == label), sample_rows) for label in (1, 0)]
-    sample = stored_sample(docs, chosen[0].unionByName(chosen[1]))
+    sample = stored_sample(docs, sample_of_each(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "toxic", sample_rows))
     toxic, clean = (sample.where(F.col("toxic") == label) for label in (1, 0))
     n_toxic, n_clean = toxic.count(), clean.count()
     least = max(2, n_toxic // 500)
@@ -129,7 +130,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, candidate
         if odds[entry] > 3 and not covered:
             weights[entry] = odds[entry]
     lexicon = Lexicon(weights, exceptions)
-    if n_toxic and n_clean:
+    if n_toxic and n_clean and weights:
         fitted = _with_evidence(sample, lexicon, ("toxic",)).toArrow()
         lexicon.intercept, lexicon.slope = _logistic(fitted.column("evidence").to_numpy(), fitted.column("toxic").to_numpy().astype(float))
     return lexicon
