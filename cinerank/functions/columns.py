@@ -25,8 +25,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-# The first four CSV fields of a line, each with the comma after it.
-FIRST_FIELDS_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^,]*+)(?:,|\z)){0,4}'
+# The first four CSV fields of a line, each with the comma after it. A quote that is never closed
+# takes in the rest of the line.
+FIRST_FIELDS_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)(?:,|\z)){0,4}'
 # The CSV parser refuses lines of more than 20,480 fields; a line this short cannot have as many.
 SURELY_FEW_FIELDS = 20_000
 

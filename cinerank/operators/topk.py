@@ -2,7 +2,9 @@
 
 Exact ranking (``top_k_per_user``)
     Every user must meet every movie. Users and movies are packed into blocks of bounded size, each
-    one row, and every user block meets every movie block. A task scores such a pair with one matrix
+    one row, and every user block meets every movie block. They meet in a grid: a row for a few user
+    blocks, a column for each movie block. Its cells are the join's keys, so their number grows with both
+    tables and no cell does. A task scores such a pair with one matrix
     product and keeps the k best movies per user, so no user x movie pair ever becomes a row; the
     lists of a user's blocks are merged at the end. No factor passes through the driver.
     Ties in score go to the lower movie_id.
@@ -29,8 +31,8 @@ TOPK_SCHEMA = "user_id INT, rank INT, movie_id INT, score DOUBLE"
 
 # Vectors per block: at rank 4, a movie block holds about 4 MB.
 USER_BLOCK, MOVIE_BLOCK = 8_192, 100_000
-# Groups that movie blocks are dealt to; each user block goes to every group.
-MOVIE_GROUPS = 8
+# User blocks that share a copy of a movie block.
+BLOCKS_PER_COPY = 4
 # Score-matrix cells a task holds at once (users in a batch x movies in a block).
 DEFAULT_MAX_CELLS = 4_000_000
 # Buckets of movie ids for the first cut of per-cluster candidate lists.
@@ -139,13 +141,17 @@ def top_k_per_user(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    movie_blocks = _blocks(movies, "movie_id", movie_block).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(MOVIE_GROUPS)))
+    n_blocks = users.count() // user_block + 1
+    n_rows, n_columns = n_blocks // BLOCKS_PER_COPY + 1, movies.count() // movie_block + 1
+    row, column = (F.pmod(F.xxhash64("ids"), F.lit(n)) for n in (n_rows, n_columns))
+    every_row, every_column = (F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))) for n in (n_rows, n_columns))
     # As many tasks as there are user blocks: a user block's work is the whole catalog.
-    spread = users.select("user_id", "features").repartition(users.count() // user_block + 1)
+    spread = users.select("user_id", "features").repartition(n_blocks)
     user_blocks = _blocks(spread, "user_id", user_block).select(
-        F.col("ids").alias("user_ids"), F.col("matrix").alias("users"), F.explode(F.array(*(F.lit(g).cast("bigint") for g in range(MOVIE_GROUPS)))).alias("group")
+        F.col("ids").alias("user_ids"), F.col("matrix").alias("users"), row.alias("row"), every_column.alias("column")
     )
-    pairs = user_blocks.join(movie_blocks, "group").select("user_ids", "users", "ids", "matrix")
+    movie_blocks = _blocks(movies, "movie_id", movie_block).select("ids", "matrix", column.alias("column"), every_row.alias("row"))
+    pairs = user_blocks.join(movie_blocks, ["row", "column"]).select("user_ids", "users", "ids", "matrix")
     return rank_candidates(pairs.mapInPandas(_pair_scorer(k, max_cells, decimals), TOPK_SCHEMA), k, decimals)
 
 

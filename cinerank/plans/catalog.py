@@ -18,12 +18,14 @@ DEFAULT_IDS = [1, 2, 2, 3, 7, 42, 2147483647]
 
 def movie_by_id(spark: SparkSession, data_dir: str, id_text: str = DEFAULT_ID_TEXT, warehouse: str | None = None) -> DataFrame:
     """The movie named by the caller's id text ('007' is movie 7); no rows if invalid or unknown."""
-    return catalog.movie_by_id(inputs.current_movies(spark, data_dir, warehouse), id_text)
+    movie_id = catalog.parse_movie_id(id_text)
+    return catalog.movie_by_id(inputs.current_movies(spark, data_dir, warehouse, [] if movie_id is None else [movie_id]), id_text)
 
 
 def movies_by_ids(spark: SparkSession, data_dir: str, ids: list[int] | None = None, warehouse: str | None = None) -> DataFrame:
     """Catalog details for a list of ids, as used to decorate recommendation lists."""
-    return catalog.movies_by_ids(inputs.current_movies(spark, data_dir, warehouse), ids if ids is not None else DEFAULT_IDS)
+    ids = [i for i in (DEFAULT_IDS if ids is None else ids) if i is not None]
+    return catalog.movies_by_ids(inputs.current_movies(spark, data_dir, warehouse, sorted(set(ids))), ids)
 
 
 def movies_as_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -55,6 +55,10 @@ def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "api_requests"))
 
 
+def served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "served_lists"))
+
+
 def landed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid landed rating rows, one per (file, line_no).
 
@@ -84,9 +88,14 @@ def current_ratings(spark: SparkSession, data_dir: str, warehouse: str | None =
     return read_table(spark, f"{warehouse}/ratings") if warehouse else ratings_table(spark, data_dir)
 
 
-def current_movies(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The movies table stored in ``warehouse``; without one, derived from the landed lines."""
-    return read_table(spark, f"{warehouse}/movies") if warehouse else movies_table(spark, data_dir)
+def current_movies(spark: SparkSession, data_dir: str, warehouse: str | None = None, ids: list[int] | None = None) -> DataFrame:
+    """The movies table stored in ``warehouse``; without one, derived from the landed lines.
+
+    With ``ids``, only these movies are needed: of a stored table, other buckets aren't read."""
+    if not warehouse:
+        return movies_table(spark, data_dir)
+    wanted = None if ids is None else spark.createDataFrame([(i,) for i in ids], "movie_id BIGINT")
+    return read_table(spark, f"{warehouse}/movies", wanted)
 
 
 def movies_table(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:

@@ -4,18 +4,27 @@ A table lives under a root folder. Each publish writes a complete new version fo
 then appends one row to the table's manifest (``<root>/_versions``), so readers always see the
 last complete version and a table is never overwritten while someone reads it. Every file
 operation goes through Spark's writers and readers, so any Hadoop-compatible store works.
+
+A keyed table can be dealt to buckets by the hash of a key column. Its manifest rows name the folder of
+every bucket, so a merge writes only the buckets that its rows fall into and takes over the others, and a
+lookup of some keys reads only theirs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MANIFEST = "_versions"
+#: Buckets of a keyed table. More of them make small merges and lookups cheaper, and add files.
+BUCKETS = 32
 
 
 def _new_version_id() -> str:
@@ -25,9 +34,9 @@ def _new_version_id() -> str:
 
 
 def latest_entry(spark: SparkSession, root: str) -> Row | None:
-    """Manifest row (``path``, ``note``) of the newest complete version at ``root``, or None."""
+    """Manifest row of the newest complete version at ``root``, or None."""
     manifest = _manifest(spark, root, TABLE_MANIFEST_SCHEMA)
-    return None if manifest is None else manifest.orderBy(F.desc("version")).select("path", "note").first()
+    return None if manifest is None else manifest.orderBy(F.desc("version")).first()
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -36,11 +45,75 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return entry["path"] if entry else None
 
 
-def read_table(spark: SparkSession, root: str) -> DataFrame:
-    path = latest_version(spark, root)
-    if path is None:
+def read_table(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """The newest version of the table at ``root``; with ``keys`` (one column, the key), its rows for these."""
+    entry = latest_entry(spark, root)
+    if entry is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(path)
+    return _contents(spark, entry, keys)
+
+
+def _contents(spark: SparkSession, entry: Row, keys: DataFrame | None = None) -> DataFrame:
+    if entry["buckets"] is None:
+        table = spark.read.parquet(entry["path"])
+    else:
+        wanted = entry["buckets"]
+        if keys is not None:
+            met = _buckets_of(keys, keys.columns[0], entry["n_buckets"])
+            wanted = {bucket: wanted[bucket] for bucket in met if bucket in wanted}
+        schema = StructType.fromJson(json.loads(entry["columns"]))
+        table = spark.read.schema(schema).parquet(*wanted.values()) if wanted else spark.createDataFrame([], schema)
+    return table if keys is None else table.join(keys, keys.columns[0], "left_semi")
+
+
+def _bucket(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(n_buckets)).cast("int")
+
+
+def _buckets_of(rows: DataFrame, key: str, n_buckets: int) -> list[int]:
+    """The buckets that the rows fall into: never more numbers than there are buckets."""
+    return [row.bucket for row in rows.select(_bucket(key, n_buckets).alias("bucket")).distinct().collect()]
+
+
+def publish_buckets(
+    df: DataFrame, root: str, key: str, sort_by: list[str], note: str = "", n_buckets: int = BUCKETS, others: dict[int, str] | None = None
+) -> str:
+    """Write ``df`` in buckets as a new version of the table at ``root`` and return the version's path.
+
+    ``others``: folders of buckets to take over from an earlier version. Adaptive execution splits a large
+    bucket over several tasks and lets small ones share a task."""
+    spark, version = df.sparkSession, _new_version_id()
+    path = f"{root}/v={version}"
+    dealt = df.withColumn("bucket", _bucket(key, n_buckets)).hint("rebalance", "bucket").sortWithinPartitions("bucket", *sort_by)
+    dealt.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    written = spark.read.schema(dealt.schema).parquet(path).select("bucket").distinct().collect()
+    buckets = (others or {}) | {row.bucket: f"{path}/bucket={row.bucket}" for row in written}
+    _append_version(spark, root, version, path, note, n_buckets, buckets, df.schema.json())
+    return path
+
+
+def merge_into(
+    spark: SparkSession, root: str, rows: DataFrame, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], sort_by: list[str], note: str = ""
+) -> None:
+    """Merge ``rows`` into the table at ``root``, which need not exist yet; only their buckets are read and written.
+
+    ``merge(existing, rows)`` gives the new contents; both sides hold whole keys."""
+    entry = latest_entry(spark, root)
+    if entry is None or entry["buckets"] is None:
+        publish_buckets(merge(_contents(spark, entry) if entry else None, rows), root, key, sort_by, note)
+        return
+    touched = set(_buckets_of(rows, key, entry["n_buckets"]))
+    old = {bucket: path for bucket, path in entry["buckets"].items() if bucket in touched}
+    existing = _contents(spark, Row(**entry.asDict() | {"buckets": old}))
+    others = {bucket: path for bucket, path in entry["buckets"].items() if bucket not in touched}
+    publish_buckets(merge(existing, rows), root, key, sort_by, note, entry["n_buckets"], others)
+
+
+def _append_version(
+    spark: SparkSession, root: str, version: str, path: str, note: str, n_buckets: int | None = None, buckets: dict[int, str] | None = None, columns: str | None = None
+) -> None:
+    entry = spark.createDataFrame([(version, path, note, None, n_buckets, buckets, columns)], TABLE_MANIFEST_SCHEMA)
+    entry.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
 
 
 def publish(
@@ -58,7 +131,6 @@ def publish(
     whole files are skipped; it costs a sampling pass and a shuffle, worth it for small,
     often-searched tables such as the catalog.
     """
-    spark = df.sparkSession
     version = _new_version_id()
     path = f"{root}/v={version}"
     out = df
@@ -67,10 +139,7 @@ def publish(
             out = out.repartitionByRange(*sort_by)
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame(
-        [(version, path, note)], "version STRING, path STRING, note STRING"
-    ).withColumn("published_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    _append_version(df.sparkSession, root, version, path, note)
     return path
 
 
@@ -86,7 +155,9 @@ def write_json_lines(df: DataFrame, path: str) -> DataFrame:
 
 
 BATCH_MANIFEST_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP"
-TABLE_MANIFEST_SCHEMA = "version STRING, path STRING, note STRING, published_at TIMESTAMP"
+TABLE_MANIFEST_SCHEMA = (
+    "version STRING, path STRING, note STRING, published_at TIMESTAMP, n_buckets INT, buckets MAP<INT, STRING>, columns STRING"
+)
 
 
 def _manifest(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
@@ -142,27 +213,29 @@ def version_note(spark: SparkSession, root: str) -> str | None:
 
 
 def current_contents(
-    spark: SparkSession, root: str, log_schema: str, fresh, merge, table: str = "table", log: str = "log"
+    spark: SparkSession, root: str, log_schema: str, fresh, merge, table: str = "table", log: str = "log", keys: DataFrame | None = None
 ) -> DataFrame | None:
     """Merge-on-read contents under ``root``: the newest compacted base (``root/<table>``) merged
     with the batches committed to ``root/<log>`` after it. ``fresh(rows)`` builds contents from
-    batch rows alone, ``merge(base, rows)`` adds batch rows to a base; None if nothing exists."""
+    batch rows alone, ``merge(base, rows)`` adds batch rows to a base; None if nothing exists.
+    ``keys`` (one column) restricts the result to these keys; a base in buckets is read only there."""
     # The base and the last batch in it come from one manifest row: a compaction that ends
     # meanwhile must not count its batches twice.
     compacted = latest_entry(spark, f"{root}/{table}")
     manifest = committed_batches(spark, f"{root}/{log}")
     if manifest is None:
-        return spark.read.parquet(compacted["path"]) if compacted else None
+        return _contents(spark, compacted, keys) if compacted else None
     if compacted:
         manifest = manifest.where(F.col("batch_id") > int(compacted["note"]))
     # One row per logged batch: a small list, however large the batches are.
     paths = [r["path"] for r in manifest.orderBy("batch_id").collect()]
+    rows = spark.read.schema(log_schema).parquet(*paths) if paths else None
+    if rows is not None and keys is not None:
+        rows = rows.join(keys, keys.columns[0], "left_semi")
     if not compacted:
-        return fresh(spark.read.schema(log_schema).parquet(*paths)) if paths else None
-    base = spark.read.parquet(compacted["path"])
-    if not paths:
-        return base
-    return merge(base, spark.read.schema(log_schema).parquet(*paths))
+        return None if rows is None else fresh(rows)
+    base = _contents(spark, compacted, keys)
+    return base if rows is None else merge(base, rows)
 
 
 def compact_batches(
@@ -177,3 +250,20 @@ def compact_batches(
     current = current_contents(spark, root, log_schema, fresh, merge, table, log)
     if current is not None:
         publish(current, f"{root}/{table}", sort_by=sort_by, note=str(batch_id))
+
+
+def merge_batches(
+    spark: SparkSession, root: str, batch_id: int, log_schema: str, fresh, merge, key: str, sort_by: list[str], every: int,
+    table: str = "table", log: str = "log",
+) -> None:
+    """Every ``every`` batches, merge those logged since the last merge into the keyed table ``root/<table>``.
+
+    Only the buckets that these batches fall into are rewritten."""
+    done = version_note(spark, f"{root}/{table}")
+    if done is not None and batch_id - int(done) < every:
+        return
+    new = committed_batches(spark, f"{root}/{log}").where((F.col("batch_id") > int(done or -1)) & (F.col("batch_id") <= batch_id))
+    rows = spark.read.schema(log_schema).parquet(*(row["path"] for row in new.collect()))
+    merge_into(
+        spark, f"{root}/{table}", rows, key, lambda base, rows: fresh(rows) if base is None else merge(base, rows), sort_by, note=str(batch_id)
+    )

@@ -15,7 +15,7 @@ from cinerank.plans import inputs
 from cinerank.plans.recommend import lists_from_ratings
 from cinerank.session import scratch_location
 from cinerank.sources.landed import LINES_SCHEMA
-from cinerank.sources.stored import batch_path, commit_batch, compact_batches, current_contents, latest_version, publish, read_table
+from cinerank.sources.stored import batch_path, commit_batch, current_contents, latest_version, merge_batches, publish, read_table
 from cinerank.streaming.ingest import RATING_LOG_SCHEMA, file_stream, rating_batch_writer, ratings_table
 
 LIST_COLUMNS = ["user_id", "rank", "movie_id", "score", "title", "genres"]
@@ -43,12 +43,14 @@ def start_live_lists(
     def process(batch: DataFrame, batch_id: int) -> None:
         ingest(batch, batch_id)
         arrived = spark.read.schema(RATING_LOG_SCHEMA).parquet(batch_path(spark, f"{root}/ingest/log", batch_id)).select("user_id").distinct()
-        ratings = ratings_table(spark, f"{root}/ingest").join(arrived, "user_id", "left_semi")
+        ratings = ratings_table(spark, f"{root}/ingest", arrived)
         lists = lists_from_ratings(ratings, movie_vectors, read_table(spark, f"{root}/catalog"), k)
         # A row without a rank stands for each user, so that an empty list replaces an older one too.
         rows = lists.unionByName(arrived, allowMissingColumns=True).select(F.lit(batch_id).cast("bigint").alias("batch"), *LIST_COLUMNS)
         commit_batch(rows, f"{root}/lists", batch_id)
-        compact_batches(spark, root, batch_id, LISTS_SCHEMA, _newest, _replace, ["user_id", "rank"], compact_every, table="lists_table", log="lists")
+        merge_batches(
+            spark, root, batch_id, LISTS_SCHEMA, _newest, _replace, "user_id", ["user_id", "rank"], compact_every, table="lists_table", log="lists"
+        )
 
     writer = file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", f"{root}/_checkpoint")

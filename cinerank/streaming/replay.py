@@ -1,6 +1,7 @@
 """Answering recommendation requests as they arrive, from a fixed model and catalog.
 
-The catalog is built once when the stream starts and stored, so batches only read it. Each
+The catalog and the users' vectors are stored once when the stream starts, the latter in buckets, so a
+batch reads only the buckets of the users who ask. Each
 micro-batch routes its requests, scores each distinct requested user once, and commits the
 answers exactly once per batch id; a restart resumes from the checkpoint, so no request is
 answered twice or missed, and out-of-order arrival times are answered like any other.
@@ -9,12 +10,14 @@ answered twice or missed, and out-of-order arrival times are answered like any o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cinerank.operators.routes import route_requests
 from cinerank.plans import inputs
 from cinerank.plans.requests import answer_user_requests
 from cinerank.session import scratch_location
-from cinerank.sources.stored import commit_batch, compact_batches, current_contents, latest_version, publish, read_table
+from cinerank.sources.stored import commit_batch, compact_batches, current_contents, latest_version, publish, publish_buckets, read_table
 from cinerank.streaming.ingest import file_stream
 
 REQUESTS_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, path STRING"
@@ -44,10 +47,13 @@ def start_request_replay(
     catalog_root = f"{root}/catalog"
     if latest_version(spark, catalog_root) is None:
         publish(movies.select("movie_id", "title", "genres"), catalog_root, sort_by=["movie_id"], cluster=True)
+    if latest_version(spark, f"{root}/users") is None:
+        publish_buckets(users, f"{root}/users", "user_id", ["user_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         catalog = read_table(spark, catalog_root)
-        answered = answer_user_requests(batch, users, movie_vectors, catalog, k)
+        asked = route_requests(batch).where("route = 'user'").select(F.col("target_id").alias("user_id")).distinct()
+        answered = answer_user_requests(batch, read_table(spark, f"{root}/users", asked), movie_vectors, catalog, k)
         commit_batch(answered, f"{root}/answers", batch_id)
         compact_batches(
             spark, root, batch_id, ANSWERS_SCHEMA, _as_is, _append, None, compact_every,

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["movie_lines", "rating_lines", "user_vectors", "movie_vectors", "api_requests"]
+TABLES = ["movie_lines", "rating_lines", "user_vectors", "movie_vectors", "api_requests", "served_lists"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

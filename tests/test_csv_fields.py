@@ -2,11 +2,13 @@
 
 import csv
 import io
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cinerank.functions import columns
 from cinerank.functions.columns import csv_fields, finite_double_of, int32_of, int64_of
 
 FIELD = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n\x00"), max_size=12)
@@ -57,3 +59,24 @@ def test_lines_of_any_length_parse(spark):
     assert [r.status for r in found] == ["dropped", "valid", "rejected", "rejected"]
     assert (found[1].user_id, found[1].movie_id, found[1].rating, found[1].ts) == (1, 2, 3.5, 1500000000)
     assert found[0].line == lines[0]
+
+
+def test_lines_parse_the_same_at_any_length(spark, monkeypatch):
+    """Invented lines, all cut behind their first fields or none: closed, unclosed and misplaced quotes."""
+    rng = random.Random(4)
+    forms = ["".join(rng.choice(['"', '""', ",", "a", "b c", " ", "7"]) for _ in range(rng.randrange(1, 14))) for _ in range(3000)]
+    lines = spark.createDataFrame([(f"1,{form}",) for form in forms] + [(form,) for form in forms], "line string")
+
+    def parsed(limit):
+        monkeypatch.setattr(columns, "SURELY_FEW_FIELDS", limit)
+        return [(r.line, r.f) for r in lines.select("line", columns.csv_fields("line", ["a", "b", "c", "d"]).alias("f")).collect()]
+
+    short, long_ = parsed(10**6), parsed(0)
+    differing = [(a, b) for a, b in zip(short, long_) if a != b]
+    assert not differing, differing[:5]
+
+
+def test_an_unclosed_quote_keeps_a_long_title(spark):
+    title = "Orchard, The, " * 3000
+    line = spark.createDataFrame([(f'2,"{title}',)], "line string")
+    assert line.select(columns.csv_fields("line", ["id", "title", "genres"]).alias("f")).first().f == ("2", title, None)

@@ -109,6 +109,38 @@ def test_incremental_merge_equals_full_build(spark, test_data_dir, scratch):
     assert sorted(merged.collect()) == sorted(inputs.ratings_table(spark, d).collect())
 
 
+def test_a_merge_writes_only_the_buckets_it_touches(spark, scratch):
+    from cinerank.operators.upsert import merge_ratings
+    from cinerank.sources import stored
+
+    columns = "user_id INT, movie_id INT, rating DOUBLE, ts BIGINT"
+    ratings = spark.createDataFrame([(u, m, 3.0, 10) for u in range(500) for m in range(3)], columns)
+    stored.publish_buckets(ratings, scratch, "user_id", ["user_id", "movie_id"])
+    before = stored.latest_entry(spark, scratch)["buckets"]
+    rows = spark.createDataFrame([(7, 1, 5.0, 20), (7, 2, 5.0, 5), (7, 9, 1.0, 1), (10_000, 1, 2.0, 1)], columns)
+    stored.merge_into(spark, scratch, rows, "user_id", merge_ratings, ["user_id", "movie_id"])
+    after = stored.latest_entry(spark, scratch)["buckets"]
+    written = {bucket for bucket in after if after[bucket] != before.get(bucket)}
+    assert len(before) == stored.BUCKETS and written == set(stored._buckets_of(rows, "user_id", stored.BUCKETS)) and len(written) <= 2
+
+    table = stored.read_table(spark, scratch)
+    assert sorted(table.collect()) == sorted(merge_ratings(ratings, rows).collect())
+    users = spark.createDataFrame([(7,), (999_999,)], "user_id INT")
+    found = stored.read_table(spark, scratch, users)
+    assert sorted(found.collect()) == sorted(table.where("user_id = 7").collect())
+    assert len({f.rsplit("/", 1)[0] for f in found.inputFiles()}) <= 2
+
+
+def test_merging_nothing_and_into_nothing(spark, scratch):
+    from cinerank.operators.upsert import merge_ratings
+    from cinerank.sources import stored
+
+    none = spark.createDataFrame([], "user_id INT, movie_id INT, rating DOUBLE, ts BIGINT")
+    for _ in range(2):
+        stored.merge_into(spark, scratch, none, "user_id", lambda old, new: new if old is None else merge_ratings(old, new), ["user_id"])
+        assert stored.read_table(spark, scratch).collect() == []
+
+
 def test_fields_after_the_schema_are_ignored(spark):
     lines = landed(spark, {"r.csv": ["1,2,3.5,100,extra", '1,3,"4.0","101","x,y",z'], "m.csv": ['6,"A, B","C""D",x,y']})
     ratings = valid_rows(classify_rating_lines(lines.where("file = 'r.csv'")), RATING_COLUMNS).collect()
