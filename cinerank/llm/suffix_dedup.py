@@ -90,6 +90,15 @@ def find_segments(docs: DataFrame, length: int) -> DataFrame:
     return map_texts(docs, find, "doc_id long, text_key long, start long, windows long, core long, lead long, print_a long, print_b long", keep=KEY)
 
 
+def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """The hashes of anchor strings that more than one segment has."""
+
+    def find(_: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(segments(texts, length)[3])], ["core"])
+
+    return map_texts(docs, find, "core long").groupBy("core").count().where("count > 1").select("core")
+
+
 def multikey_order(rows: np.ndarray) -> np.ndarray:
     """Order of equally long byte strings by multikey quicksort: sort by eight bytes at a time, and
     go on only with strings that are still tied."""
@@ -204,12 +213,10 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     that has any. Spans may overlap."""
     spark, folder = docs.sparkSession, scratch_location(docs.sparkSession, "suffixes")
     docs = _keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    find_segments(docs, length).write.parquet(f"{folder}/segments")
-    every = spark.read.parquet(f"{folder}/segments")
-    # Stored first, so that the join deals both sides anew and can split an anchor that a third of
-    # all texts share.
-    every.groupBy("core").count().where("count > 1").select("core").write.parquet(f"{folder}/cores")
-    every.join(spark.read.parquet(f"{folder}/cores"), "core").write.parquet(f"{folder}/repeated")
+    # Segments are found twice: storing them all would take more room than the texts. The anchors are
+    # stored, so that the join deals both sides anew and can split one that a third of all texts share.
+    repeated_anchors(docs, length).write.parquet(f"{folder}/cores")
+    find_segments(docs, length).join(spark.read.parquet(f"{folder}/cores"), "core").write.parquet(f"{folder}/repeated")
     found = spark.read.parquet(f"{folder}/repeated")
 
     kinds = found.groupBy(*SAME).agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "windows")).alias("sample"))
