@@ -15,6 +15,7 @@ apart, and all rates are 1.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ from cinerank.llm.ngrams import sample_of_each, stored_sample, trigrams
 from cinerank.llm.textbatch import Texts, map_texts
 from cinerank.session import scratch_location
 
+log = logging.getLogger(__name__)
+
 DIMS = 2048
 
 
@@ -53,7 +56,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000
     documents of each domain that are used.
 
     A domain that was sampled more thinly than others is more likely than the sample says; the bias
-    makes up for it."""
+    makes up for it. A fifth of the sample is held back to calibrate the probabilities."""
 
     def vectors(rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         counts = np.concatenate([np.minimum(c, 65535).astype(np.uint16) for _, _, c in trigrams(texts, DIMS)])
@@ -63,9 +66,13 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000
     rows = map_texts(sample, vectors, "domain string, share double, counts binary", keep=("domain", "share")).toArrow()
     names = np.array(rows.column("domain").to_pylist(), object)
     domains = sorted(set(names)) or ["all"]
-    x = features(np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint16).reshape(-1, DIMS))
+    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint16).reshape(-1, DIMS)
+    x, lengths = features(counts), counts.sum(1)
     y = (names[:, None] == np.array(domains, object)).astype(np.float32)
     share = y.sum(0) / max(1, len(y))
+    held = np.arange(len(y)) % 5 == 4
+    every_x, every_y = x, y
+    x, y = x[~held], y[~held]
     model = DomainClassifier(domains, np.zeros((DIMS, len(domains)), np.float32), np.log(np.maximum(share, 1e-6)).astype(np.float32))
     speed_w, speed_b = np.zeros_like(model.weights), np.zeros_like(model.bias)
     for _ in range(steps if len(y) else 0):
@@ -79,9 +86,35 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000
     if len(y):
         drawn = np.array([rows.column("share").to_numpy()[names == d][0] for d in domains])
         model.bias -= np.log(drawn).astype(np.float32)
+        weight = lengths[held] * (every_y[held] / drawn).sum(1)
+        scale, shift = calibration(every_x[held] @ model.weights + model.bias, every_y[held], weight)
+        model.weights *= scale
+        model.bias = model.bias * scale + shift
     return model
 
 
+def calibration(scores: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
+    """A scale and a shift per domain that make probabilities mean what they say on texts not learned from.
+
+    Each shift makes a domain's expected weight equal its true one; of the scales, the likeliest is taken.
+    Too few texts, or a domain without any, leave the scores as they are."""
+    true = (weight[:, None] * y).sum(0)
+    best = (np.inf, 1.0, np.zeros(y.shape[1], np.float32))
+    if len(y) < 50 or not true.all():
+        return best[1:]
+    for scale in np.geomspace(0.2, 10, 40):
+        shift = np.zeros(y.shape[1])
+        for _ in range(60):
+            z = scores * scale + shift
+            p = np.exp(z - z.max(1, keepdims=True))
+            p /= p.sum(1, keepdims=True)
+            shift += np.log(true / np.maximum((weight[:, None] * p).sum(0), 1e-300))
+        loss = -(weight * np.log(np.maximum((p * y).sum(1), 1e-12))).sum()
+        if loss < best[0]:
+            best = (loss, float(scale), shift.astype(np.float32))
+    return best[1:]
+
+
 def memberships(docs: DataFrame, model: DomainClassifier) -> DataFrame:
     """doc_id, n_tokens (words) and posteriors, one per domain, of every document."""
 
@@ -116,6 +149,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray, rounds: int = 12, close:
         free = F.when(F.col("rate") > 0, tokens).otherwise(0)
         sums = [F.sum(F.col("rate") * tokens * p) for p in posterior] + [F.sum(free * p * q) for p in posterior for q in posterior]
         found = np.array([x or 0.0 for x in members.select("n_tokens", "posteriors", rate(steps).alias("rate")).agg(*sums).first()])
+        log.info("expected tokens of each domain after %d steps: %s, wanted: %s", len(steps), found[:k].round(), targets.round())
         miss, curve = found[:k] - targets, found[k:].reshape(k, k)
         if np.abs(miss).max() <= close * max(targets.sum(), 1e-9):
             break

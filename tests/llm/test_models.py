@@ -120,3 +120,19 @@ def test_no_documents(spark):
     docs = table(spark, [None]).where("false")
     assert masked_lm.pseudo_likelihood(docs, masked_lm.train(docs)).collect() == []
     assert mixing.mix(docs, spark.createDataFrame([], "doc_id long, domain string"), {"x": 1.0}).collect() == []
+
+
+def test_calibrated_probabilities_add_up():
+    """Scores that are far too sure of themselves, over texts of unlike lengths."""
+    rng = np.random.default_rng(8)
+    true = rng.normal(size=(4000, 3)) + [2, 0, -1]
+    p = np.exp(true) / np.exp(true).sum(1, keepdims=True)
+    y = np.eye(3)[(p.cumsum(1) > rng.random((4000, 1))).argmax(1)]
+    weight = rng.integers(1, 100, 4000).astype(float)
+    scale, shift = mixing.calibration(5 * true + [0, 3, 1], y, weight)
+    assert 0.15 < scale < 0.25
+    z = np.exp((5 * true + [0, 3, 1]) * scale + shift)
+    expected = weight @ (z / z.sum(1, keepdims=True))
+    assert np.allclose(expected, weight @ y, rtol=0.01)
+    few = mixing.calibration(true[:10], y[:10], weight[:10])
+    assert few[0] == 1 and not few[1].any()
