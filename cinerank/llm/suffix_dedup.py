@@ -35,6 +35,8 @@ from cinerank.session import scratch_location
 ANCHOR_BYTES = 32
 #: Suffixes that a bucket compares at once.
 BUCKET_SUFFIXES = 8_000
+#: Copies of a segment from which it counts as frequent.
+FREQUENT = 1_000
 
 KEY = ("doc_id", "text_key")
 SAME = ["core", "lead", "print_a", "print_b"]
@@ -222,7 +224,13 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     kinds = found.groupBy(*SAME).agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "windows")).alias("sample"))
     kinds.write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
-    whole = found.join(kinds.where("copies > 1").select(*SAME), SAME).select(*KEY, F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + length).alias("end"))
+    # Few segments can be frequent, so as a rule Spark sends these to the copies instead of gathering
+    # the copies of each in one task.
+    kinds.where(F.col("copies") >= FREQUENT).select(*SAME).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.parquet(f"{folder}/frequent")
+    others = found.join(frequent, SAME, "left_anti").join(kinds.where((F.col("copies") > 1) & (F.col("copies") < FREQUENT)).select(*SAME), SAME)
+    whole = found.join(frequent, SAME).unionByName(others)
+    whole = whole.select(*KEY, F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + length).alias("end"))
 
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = kinds.join(mixed, "core").select("core", "kinds", "lead", "sample.*")

@@ -32,9 +32,10 @@ def sharing_texts(rng):
     return texts + texts[:3]
 
 
-@pytest.mark.parametrize("bucket", [suffix_dedup.BUCKET_SUFFIXES, 3])
-def test_removes_what_brute_force_removes(spark, monkeypatch, bucket):
+@pytest.mark.parametrize(("bucket", "frequent"), [(suffix_dedup.BUCKET_SUFFIXES, suffix_dedup.FREQUENT), (3, 3)])
+def test_removes_what_brute_force_removes(spark, monkeypatch, bucket, frequent):
     monkeypatch.setattr(suffix_dedup, "BUCKET_SUFFIXES", bucket)
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", frequent)
     texts = [*ODD_TEXTS, *sharing_texts(random.Random(5))]
     found = suffix_dedup.without_repeats(table(spark, texts), length=100).collect()
     expected = by_brute_force(texts, 100)
