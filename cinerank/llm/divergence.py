@@ -24,7 +24,7 @@ _TERM_BYTES = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in LOWER_ASCI
 
 COUNTED_AT_ONCE = 300_000
 #: Cells (source x term) of the tables in which one task compares sources.
-CELLS = 2_000_000
+CELLS = 250_000
 BILLION = 1_000_000_000
 
 

@@ -10,6 +10,7 @@ Null texts and texts without a letter are `und`. A model without training rows c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from cinerank.llm.ngrams import sample_of_each, trigrams
 from cinerank.llm.textbatch import Texts, map_texts
+from cinerank.session import scratch_location
 
 DIMS = 2048
 
@@ -53,28 +55,44 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def fit(labelled: DataFrame, per_language: int = 4, sample_rows: int = 1500, rejected: float = 0.002) -> Centroids:
     """Learn from doc_id, text and lang; sample_rows bounds how many rows of each language the fit uses.
 
-    rejected: the share of a centroid's own training texts that lie beyond its radius."""
+    rejected: the share of a centroid's own training texts that lie beyond its radius. Each language is
+    clustered in a task of its own; only centroids and the number of texts with each trigram are gathered."""
 
     def vectors(rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         counts = np.concatenate([np.minimum(c, 65535).astype(np.uint16) for _, _, c in trigrams(texts, DIMS, letters_only=True)])
         return pa.record_batch([rows.column(1), pa.array([row.tobytes() for row in counts], pa.binary())], ["lang", "counts"])
 
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, with_trigram = 0, np.zeros(DIMS, np.int64)
+        for batch in batches:
+            rows += batch.num_rows
+            with_trigram += (_matrix(batch.column(0)) > 0).sum(0)
+        yield pa.record_batch([pa.array([rows]), pa.array([with_trigram.tobytes()], pa.binary())], ["n", "with_trigram"])
+
+    spark, path = labelled.sparkSession, scratch_location(labelled.sparkSession, "languages")
     usable = labelled.select("doc_id", "text", "lang").where("lang is not null")
-    sample = map_texts(sample_of_each(usable, "lang", sample_rows), vectors, "lang string, counts binary", keep=("lang",)).toArrow()
-    lang = np.array(sample.column("lang").to_pylist(), object)
-    counts = np.frombuffer(b"".join(sample.column("counts").to_pylist()), np.uint16).reshape(-1, DIMS)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    languages, centres, radius = [], [np.zeros((0, DIMS), np.float32)], []
-    for name in sorted(set(lang)):
-        own = unit_vectors(counts[lang == name], weights)
-        found = cluster(own, per_language)
+    map_texts(sample_of_each(usable, "lang", sample_rows), vectors, "lang string, counts binary", keep=("lang",)).write.parquet(path)
+    sample = spark.read.parquet(path)
+    seen = sample.select("counts").mapInArrow(spread, "n long, with_trigram binary").collect()
+    with_trigram = sum((np.frombuffer(r.with_trigram, np.int64) for r in seen), np.zeros(DIMS, np.int64))
+    weights = np.log((1 + sum(r.n for r in seen)) / (1 + with_trigram)).astype(np.float32) + 1
+
+    def centroids(rows: pa.Table) -> pa.Table:
+        own = unit_vectors(_matrix(rows["counts"].combine_chunks()), weights)
+        found = cluster(own, per_language).astype(np.float32)
         near = own @ found.T
-        for i in range(len(found)):
-            members = near[near.argmax(1) == i, i]
-            radius.append(1 - np.quantile(members, rejected) if len(members) else 1.0)
-        languages += [name] * len(found)
-        centres.append(found)
-    return Centroids(weights, np.array(languages, object), np.concatenate(centres).astype(np.float32), np.array(radius))
+        members = [near[near.argmax(1) == i, i] for i in range(len(found))]
+        radius = [float(1 - np.quantile(m, rejected)) if len(m) else 1.0 for m in members]
+        names = pa.array([rows["lang"][0].as_py()] * len(found), pa.string())
+        return pa.table({"lang": names, "vector": pa.array([v.tobytes() for v in found], pa.binary()), "radius": radius})
+
+    found = sample.groupBy("lang").applyInArrow(centroids, "lang string, vector binary, radius double").orderBy("lang").collect()
+    matrix = np.frombuffer(b"".join(r.vector for r in found), np.float32).reshape(-1, DIMS)
+    return Centroids(weights, np.array([r.lang for r in found], object), matrix, np.array([r.radius for r in found]))
+
+
+def _matrix(counts: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(counts.to_pylist()), np.uint16).reshape(-1, DIMS)
 
 
 def identify(docs: DataFrame, model: Centroids, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
