@@ -70,10 +70,11 @@ def test_exact_top_k_matches_mllib_on_a_trained_model(spark, test_data_dir):
 
 
 def test_trained_recommendations_obey_their_laws(spark, test_data_dir, scratch):
-    from cinerank.plans import serving
+    from cinerank.plans import ingest, serving
 
     d = f"{test_data_dir}/sf0.001"
     store = f"{scratch}/models"
+    ingest.full_reload(spark, d, f"{scratch}/wh")
     recs = serving.recommend_all_users(spark, d, store=store, warehouse=f"{scratch}/wh")
     factors = training.get_or_train_job(spark, d, store)
     trained_users = {r.id for r in factors.where("side = 'user'").collect()}
