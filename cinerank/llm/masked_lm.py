@@ -10,7 +10,9 @@ like frequency, within which a word is as likely as it is frequent.
 
 The network is plain numpy and learns from every word of every document. Copies of it are trained
 where the documents are, one for each million or so of windows, and averaged by the number of their
-windows, for some rounds. Nothing but the network itself reaches the driver.
+windows, for some rounds. Each task adds up its own copies; the sums of all tasks are then added in
+levels, so no task reads more of them as the corpus grows. Nothing but the network itself reaches the
+driver.
 
 Null and empty texts have no words, score 0 and mean null.
 """
@@ -22,6 +24,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +34,12 @@ WORDS = 8192
 PLACES = (-2, -1, 1, 2)
 CLASSES, OWN_CLASS = 64, 40
 HIDDEN = 12
-#: The network's numbers travel in this many pieces, so that several tasks can average them.
+#: The network's numbers travel in this many pieces, so that several tasks can add them.
 PIECES = 16
-#: Windows that a copy of the network learns from before it is sent to be averaged.
+#: Windows that a copy of the network learns from before it is averaged with the others.
 COPY_WINDOWS = 1_000_000
+#: Groups of tasks whose sums are added at each level; each number divides the one before it.
+LEVELS = (1024, 32, 1)
 
 
 def windows(texts: Texts) -> np.ndarray:
@@ -131,7 +136,8 @@ def train_round(docs: DataFrame, network: Network, speed: float, part: int = 0,
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n = shared.value.with_numbers(shared.value.numbers()), 0
+        start = shared.value.numbers()
+        own, n, total, learned = shared.value.with_numbers(start), 0, np.zeros(len(start)), 0
         for rows in batches:
             for _, _, texts in split(rows.column(0)):
                 seen = part_of_windows(texts, part, parts)
@@ -139,28 +145,37 @@ def train_round(docs: DataFrame, network: Network, speed: float, part: int = 0,
                     own.learn(seen[first : first + batch], speed)
                 n += len(seen)
                 if n >= COPY_WINDOWS:
-                    yield in_pieces(own, n)
-                    own, n = shared.value.with_numbers(shared.value.numbers()), 0
-        if n:
-            yield in_pieces(own, n)
+                    total, learned = total + n * own.numbers().astype(float), learned + n
+                    own, n = shared.value.with_numbers(start), 0
+        total, learned = total + n * own.numbers().astype(float), learned + n
+        if learned:
+            task = TaskContext.get().partitionId()
+            for piece, numbers in enumerate(np.array_split(total, PIECES)):
+                yield sums(task, piece, learned, numbers)
 
-    def in_pieces(own: Network, n: int) -> pa.RecordBatch:
-        pieces = np.array_split(own.numbers().astype(np.float64) * n, PIECES)
-        return pa.record_batch([pa.array(range(PIECES), pa.int32()), pa.array([float(n)] * PIECES), pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "n", "numbers"])
+    def sums(task: int, piece: int, n: float, numbers: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"task": task, "piece": piece, "n": float(n), "numbers": numbers.tobytes()}], arrow_schema)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
+        added: dict[tuple[int, int], list] = {}
         for rows in batches:
-            for piece, n, numbers in zip(*(c.to_pylist() for c in rows.columns)):
-                total = sums.setdefault(piece, [0.0, 0.0])
+            for task, piece, n, numbers in zip(*(c.to_pylist() for c in rows.columns)):
+                total = added.setdefault((task, piece), [0.0, 0.0])
                 total[0] += n
                 total[1] = total[1] + np.frombuffer(numbers)
-        for piece, (n, total) in sums.items():
-            yield pa.record_batch([pa.array([piece], pa.int32()), pa.array([n]), pa.array([(total / n).tobytes()], pa.binary())], ["piece", "n", "numbers"])
-
-    schema = "piece int, n double, numbers binary"
-    rows = docs.select("text").mapInArrow(train, schema).repartition("piece").mapInArrow(add, schema).toArrow().sort_by("piece")
-    return network.with_numbers(np.frombuffer(b"".join(rows.column("numbers").to_pylist()))) if len(rows) else network
+        for (task, piece), (n, total) in added.items():
+            yield sums(task, piece, n, total)
+
+    schema = "task int, piece int, n double, numbers binary"
+    arrow_schema = pa.schema({"task": pa.int32(), "piece": pa.int32(), "n": pa.float64(), "numbers": pa.binary()})
+    trained = docs.select("text").mapInArrow(train, schema)
+    for groups in LEVELS:
+        grouped = trained.withColumn("task", F.pmod("task", F.lit(groups)))
+        trained = grouped.repartition("task", "piece").mapInArrow(add, schema)
+    rows = trained.toArrow().sort_by("piece")
+    if not len(rows):
+        return network
+    return network.with_numbers(np.frombuffer(b"".join(rows.column("numbers").to_pylist())) / rows.column("n")[0].as_py())
 
 
 def train(docs: DataFrame, passes: int = 1, parts: int = 2) -> Network:

@@ -107,6 +107,28 @@ def test_every_window_is_learned_once_a_pass():
     assert sorted(map(tuple, np.concatenate(parts))) == sorted(map(tuple, masked_lm.windows(whole)))
 
 
+def test_copies_are_averaged_by_their_windows(spark, monkeypatch):
+    """Each of 40 tasks trains a copy for every text; the levels must give the plain weighted mean."""
+    monkeypatch.setattr(masked_lm, "COPY_WINDOWS", 1)
+    monkeypatch.setattr(masked_lm, "LEVELS", (8, 2, 1))
+    rng = random.Random(24)
+    texts = [prose(rng, rng.randint(1, 90)) for _ in range(80)]
+    start = masked_lm.Network.start(np.ones(masked_lm.WORDS))
+    total, n = 0.0, 0
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        seen = masked_lm.part_of_windows(masked_lm.Texts(data, np.array([0, len(data)])), 0, 1)
+        copy = start.with_numbers(start.numbers())
+        copy.learn(seen, 0.5)
+        total, n = total + len(seen) * copy.numbers().astype(float), n + len(seen)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        trained = masked_lm.train_round(table(spark, texts + ODD_TEXTS[:4]).repartition(40), start, 0.5, batch=1000)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert np.allclose(trained.numbers(), total / n, atol=1e-6)
+
+
 def test_probabilities_of_all_words_sum_to_one():
     network = masked_lm.Network.start(np.random.default_rng(15).integers(0, 50, masked_lm.WORDS))
     for _ in range(20):
