@@ -35,6 +35,26 @@ def test_search_equals_brute_force(spark, monkeypatch, longest, rows):
     assert sorted(map(tuple, found.collect())) == best_by_brute_force(vectors, 20)
 
 
+def test_queries_skip_candidates_that_are_too_short(spark, monkeypatch):
+    """Each vector is a twentieth shorter than the one before, so only the first few groups matter."""
+    monkeypatch.setattr(product_search, "LONGEST", 50)
+    monkeypatch.setattr(product_search, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(product_search, "GROUP_BLOCKS", 2)
+    sent = []
+
+    def count(*args, known=product_search.query_blocks):
+        blocks = known(*args)
+        sent.extend((r.last_group, int(args[1].last.max())) for r in blocks.collect())
+        return blocks
+
+    monkeypatch.setattr(product_search, "query_blocks", count)
+    rng = np.random.default_rng(25)
+    vectors = [(i, ((1 + rng.random(6)) * 1e5 * 0.95**i).tolist()) for i in range(200)]
+    found = product_search.top_products(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 5)
+    assert [r[:3] for r in sorted(map(tuple, found.collect()))] == [r[:3] for r in best_by_brute_force(vectors, 5)]
+    assert all(last < groups / 2 for last, groups in sent)
+
+
 def test_search_over_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert product_search.top_products(none, F.lit(True), 5).collect() == []
