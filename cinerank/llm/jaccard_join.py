@@ -45,6 +45,8 @@ ORDER_SAMPLE, ORDER_SHINGLES = 20_000, 100_000
 BLOCK_SHINGLES = 1_500_000
 #: Members up to which a region's profiles are compared in one task.
 REGION_MEMBERS = 4_000
+#: Shingles of all regions' smallest members up to which these sets go to every executor.
+SENT_SHINGLES = 1_000_000
 #: Bits of the id bitmap, 32 in a row of it: at most 262,144 small rows go to every executor.
 BITMAP_BITS = 1 << 23
 
@@ -212,8 +214,23 @@ def probable_members(docs: DataFrame, members: DataFrame) -> DataFrame:
     return passed.select(*docs.columns)
 
 
-def compare_with_smallest(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """The members (region, doc_id, n_shingles) and near: whether each links to its region's smallest."""
+def with_smallest(texts: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Give each member's text the set of its region's smallest member.
+
+    Few sets go to every executor. Otherwise each region is dealt to parts of REGION_MEMBERS
+    members, and each part gets a copy of the set."""
+    if (smallest.agg(F.sum(F.size("smallest"))).first()[0] or 0) <= SENT_SHINGLES:
+        return texts.join(F.broadcast(smallest.select("region", "smallest")), "region")
+    part = F.pmod(F.xxhash64("doc_id"), "parts").alias("part")
+    dealt = texts.join(smallest.select("region", "parts"), "region").select(*texts.columns, part)
+    copies = smallest.select("region", "smallest", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return dealt.join(copies.hint("merge"), ["region", "part"])
+
+
+def compare_with_smallest(docs: DataFrame, members: DataFrame, large: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+    """The members (region, doc_id, n_shingles) and near: whether each links to its region's smallest.
+
+    large has each region and its number of parts."""
 
     def sets(rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         code, size = shingle_sets(texts, width)
@@ -229,9 +246,10 @@ def compare_with_smallest(docs: DataFrame, members: DataFrame, width: int, perce
         return pa.record_batch([*rows.columns[1:4], pa.array(near, pa.bool_())], ["region", "doc_id", "n_shingles", "near"])
 
     docs = docs.select("doc_id", "text")
-    regions = F.broadcast(members.select(F.col("region").alias("doc_id")).distinct())
-    smallest = map_texts(docs.join(regions, "doc_id").dropDuplicates(["doc_id"]), sets, "region long, smallest array<long>")
-    texts = probable_members(docs, members).join(members, "doc_id").join(F.broadcast(smallest), "region")
+    regions = large.select(F.col("region").alias("doc_id"))
+    first = probable_members(docs, regions).join(regions, "doc_id").dropDuplicates(["doc_id"])
+    map_texts(first, sets, "region long, smallest array<long>").join(large, "region").write.parquet(f"{folder}/smallest")
+    texts = with_smallest(probable_members(docs, members).join(members, "doc_id"), docs.sparkSession.read.parquet(f"{folder}/smallest"))
     return map_texts(texts, compare, "region long, doc_id long, n_shingles long, near boolean", keep=("region", "doc_id", "n_shingles", "smallest"))
 
 
@@ -285,7 +303,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     pivots = leading.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.count("*").alias("n")).where("n > 1").drop("n")
     leading.join(pivots, "shingle").select("region", "doc_id").distinct().write.parquet(f"{folder}/regions")
     regions = spark.read.parquet(f"{folder}/regions")
-    large = F.broadcast(regions.groupBy("region").count().where(F.col("count") > REGION_MEMBERS).select("region"))
+    parts = F.ceil(F.count("*") / REGION_MEMBERS).alias("parts")
+    regions.groupBy("region").agg(parts).where("parts > 1").write.parquet(f"{folder}/large")
+    large = spark.read.parquet(f"{folder}/large")
 
     def keep_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for region in sorted_groups(batches, ["region"]):
@@ -295,9 +315,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     profiled = regions.join(large, "region", "left_anti").join(firsts.select("doc_id", "n_shingles", "profile"), "doc_id")
     profiled.repartition("region").sortWithinPartitions("region").mapInArrow(keep_possible, "region long, doc_id long, n_shingles long").write.parquet(f"{folder}/members")
-    crowd = regions.join(large, "region").join(firsts.select("doc_id", "n_shingles"), "doc_id").select("region", "doc_id", "n_shingles")
+    crowd = regions.join(large, "region", "left_semi").join(firsts.select("doc_id", "n_shingles"), "doc_id").select("region", "doc_id", "n_shingles")
     crowd.write.parquet(f"{folder}/crowd")
-    compare_with_smallest(docs, spark.read.parquet(f"{folder}/crowd"), width, percent).write.parquet(f"{folder}/compared")
+    compare_with_smallest(docs, spark.read.parquet(f"{folder}/crowd"), large, folder, width, percent).write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
     members = spark.read.parquet(f"{folder}/members").withColumn("near", F.lit(False)).unionByName(compared)
     region_links(docs, members, width, percent).write.parquet(f"{folder}/links")

@@ -44,9 +44,10 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, found)) == groups_by_brute_force(texts, 4, 85)
 
 
-@pytest.mark.parametrize("block", [jaccard_join.BLOCK_SHINGLES, 150])
-def test_large_regions_are_never_gathered(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, sent", [(jaccard_join.BLOCK_SHINGLES, jaccard_join.SENT_SHINGLES), (150, 0)])
+def test_large_regions_are_never_gathered(spark, monkeypatch, block, sent):
     monkeypatch.setattr(jaccard_join, "REGION_MEMBERS", 2)
+    monkeypatch.setattr(jaccard_join, "SENT_SHINGLES", sent)
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     filtered = spark.sparkContext.accumulator(0)
 
