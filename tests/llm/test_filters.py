@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -66,6 +67,35 @@ def test_quality_counts(spark):
     assert all(r.base_failed and not r.kept for r in rows.values())
 
 
+def counts_by_brute_force(text):
+    words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
+    windows = [words[i : i + 8] for i in range(len(words) - 7)]
+    repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(8)}
+    again = [line for i, line in enumerate(lines) if re.search(r"[^\x20\x09-\x0D]", line) and line in lines[:i]]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(again), len(repeated)
+
+
+def test_quality_counts_equal_brute_force(spark):
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    rng = random.Random(26)
+    texts = [None, "", *ODD_TEXTS]
+    for _ in range(60):
+        lines = [prose(rng, rng.randint(0, 12), 9) + rng.choice(["", " ", " #1", "\t<é>", "\r"]) for _ in range(6)]
+        texts.append("\n".join(rng.choice(lines) for _ in range(rng.randint(1, 15))))
+    rows = fertility.judge_quality(table(spark, texts), model).orderBy("doc_id").collect()
+    found = [(r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows]
+    assert found == [counts_by_brute_force(text or "") for text in texts]
+
+
+def test_empty_tables(spark):
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    docs = table(spark, ["some text"])
+    none = docs.where("false")
+    assert url_filter.filter_urls(urls(spark, ["x://a.net/"]).where("false"), RULES).collect() == []
+    assert fertility.judge_quality(none, model).collect() == []
+    assert language_id.identify(none, language_id.fit(docs)).collect() == []
+
+
 def test_garbled_text_leaves_its_languages_bands(spark):
     """The garbled text is made up: bytes that stand for no word of any language."""
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
