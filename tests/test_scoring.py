@@ -46,6 +46,37 @@ def test_top_k_against_brute_force(spark):
         assert [(mid, -s) for s, mid in scores] == got[uid]
 
 
+def test_top_k_scores_few_of_all_pairs(monkeypatch):
+    rng = np.random.default_rng(3)
+    users, movies = rng.normal(size=(3000, 4)), rng.normal(size=(6000, 4))
+    expected = topk.top_indices(topk._scores(users, movies), 10)
+    scored, plain = [], topk._scores
+    monkeypatch.setattr(topk, "_scores", lambda u, m: scored.append(len(u) * len(m)) or plain(u, m))
+    found, _ = topk._best_movies(users, movies, 10, topk.DEFAULT_MAX_CELLS, None)
+    assert (found == expected).all()
+    assert sum(scored) < len(users) * len(movies) / 10
+
+
+@pytest.mark.parametrize("decimals", [None, 1])
+def test_top_k_of_users_in_all_directions(spark, decimals):
+    rng = np.random.default_rng(8)
+    # Zero vectors and very short ones have no direction to speak of; scores at one decimal tie often.
+    u = {i: list(rng.normal(size=3) * (i % 7 > 0) * (1e-5 if i % 11 == 0 else 1)) for i in range(300)}
+    m = {i: list(rng.normal(size=3) / 2) for i in range(400)}
+    ranked = topk.top_k_per_user(vectors(spark, "user_id", u), vectors(spark, "movie_id", m), 5, user_block=32, movie_block=90, decimals=decimals)
+    got = _lists(ranked)
+    matrix = np.array(list(m.values()), np.float32).astype(float)
+    for uid, vector in u.items():
+        scores = topk._scores(np.array([vector], np.float32).astype(float), matrix)
+        best = topk.top_indices(scores if decimals is None else scores.round(decimals) + 0.0, 5)[0]
+        assert [movie for movie, _ in got[uid]] == list(best)
+
+
+def test_top_k_broadcasts_no_movies(spark, model):
+    plan = topk.top_k_per_user(*model, k=3)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 def test_k_larger_than_catalog(spark, model):
     users, movies = model
     got = _lists(topk.top_k_per_user(users, movies, k=50))
