@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import metrics, scoring, split, topk
 from cinerank.plans import inputs
 from cinerank.plans.ingest import RATINGS_TABLE_SQL
+from cinerank.plans.training import stored_ratings
 
 SPLIT_SEED = 0
 
@@ -67,7 +68,8 @@ def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_quality(spark: SparkSession, data_dir: str, min_like: float = 4.0, k: int = 10) -> DataFrame:
     """How many held-out likes the stored model's lists contain, and how many a list of the movies
     rated most often in training would. One row per list: n_users, n_hits and the mean hit_share."""
-    parts = train_test_split(spark, data_dir)
+    # Stored, since both the lists and the likes found in them come from it.
+    parts = split.hash_split(stored_ratings(spark, data_dir), SPLIT_SEED).select("user_id", "movie_id", "rating", "is_train")
     users = inputs.user_vectors(spark, data_dir).withColumn("user_id", F.col("user_id").cast("int"))
     liked = parts.where(~F.col("is_train") & (F.col("rating") >= min_like)).select("user_id", "movie_id")
     likes = liked.join(users.select("user_id"), "user_id", "left_semi")

@@ -115,6 +115,11 @@ def test_lists_are_judged_by_held_out_likes(spark, folder):
     assert found["popular"].n_users == 1
 
 
+def test_judging_lists_reads_stored_ratings(spark, folder):
+    plan = evaluation.recommendation_quality(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_csv" not in plan  # the lines were parsed into a stored table before
+
+
 def test_new_users_get_lists_from_their_ratings(spark, folder):
     """User 4 rated movie 1 ([4, 1]) with 3: x = 3 y / (|y|^2 + 0.1)."""
     found = recommend.recommend_new_users(spark, folder).where("user_id = 4 and movie_id = 1").first()
