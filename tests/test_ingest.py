@@ -147,3 +147,16 @@ def test_fields_after_the_schema_are_ignored(spark):
     assert sorted((r.movie_id, r.rating, r.ts) for r in ratings) == [(2, 3.5, 100), (3, 4.0, 101)]
     movies = valid_rows(classify_movie_lines(lines.where("file = 'm.csv'")), MOVIE_COLUMNS).collect()
     assert [(m.movie_id, m.title, m.genres) for m in movies] == [(6, "A, B", 'C"D')]
+
+
+def _below_shuffles(df):
+    """The part of the physical plan that runs before any shuffle."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+
+
+def test_distinct_lines_are_grouped_behind_the_shuffle_only(spark):
+    lines = landed(spark, {"a.csv": RATINGS_CSV, "b.csv": RATINGS_CSV})
+    once = distinct_lines(lines.unionByName(lines))
+    assert "Aggregate" not in _below_shuffles(once)
+    assert once.columns == lines.columns
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, lines.collect()))
