@@ -160,3 +160,13 @@ def test_distinct_lines_are_grouped_behind_the_shuffle_only(spark):
     assert "Aggregate" not in _below_shuffles(once)
     assert once.columns == lines.columns
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_ratings_are_dealt_out_before_they_are_grouped(spark):
+    rows = spark.createDataFrame(
+        [(1, 2, 3.0, 10), (1, 2, 4.0, 10), (1, 2, 5.0, 9), (None, 2, 1.0, 1), (None, 2, 2.0, 1)],
+        "user_id INT, movie_id INT, rating DOUBLE, ts BIGINT",
+    )
+    table = latest_ratings(rows)
+    assert "Aggregate" not in _below_shuffles(table)
+    assert {tuple(r) for r in table.collect()} == {(1, 2, 4.0, 10), (None, 2, 2.0, 1)}
