@@ -57,6 +57,15 @@ def test_top_k_scores_few_of_all_pairs(monkeypatch):
     assert sum(scored) < len(users) * len(movies) / 10
 
 
+def test_top_k_passes_on_few_movies_with_equal_vectors():
+    # Made-up vectors: 50 different ones, each of 200 movies.
+    ids = np.random.default_rng(0).permutation(10_000)
+    matrix = (ids % 50)[:, None] * np.array([1.0, 0.5])
+    kept = topk.listable(ids, matrix, 3)
+    assert ids[kept].tolist() == list(range(150))
+    np.testing.assert_array_equal(matrix[kept, 0], np.arange(150) % 50)
+
+
 @pytest.mark.parametrize("decimals", [None, 1])
 def test_top_k_of_users_in_all_directions(spark, decimals):
     rng = np.random.default_rng(8)
