@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cinerank.operators.upsert import latest_movies, latest_ratings, merge_ratings
+from cinerank.plans.ingest import parse_once
 from cinerank.sources.landed import (
     MOVIE_COLUMNS,
     RATING_COLUMNS,
@@ -44,6 +45,13 @@ def test_rating_lines_validate_and_reject(spark):
     assert dropped == 2
 
 
+def test_lines_parsed_once_are_stored_without_sorting_them_by_status(spark):
+    valid, rejected = parse_once(landed(spark, {"ratings.csv": RATINGS_CSV}), classify_rating_lines)
+    assert sorted(r.line for r in rejected.collect()) == sorted(["3,2,bad,1009", "3,10", "3,11,NaN,1011"])
+    assert valid.count() == 8 and valid.where("line is not null").isEmpty()
+    assert not any("/status=" in file for file in valid.inputFiles())
+
+
 def test_rating_upsert_newest_wins_and_keys_do_not_collide(spark):
     rows = valid_rows(classify_rating_lines(landed(spark, {"ratings.csv": RATINGS_CSV})), RATING_COLUMNS)
     table = {(r.user_id, r.movie_id): (r.rating, r.ts) for r in latest_ratings(rows).collect()}
