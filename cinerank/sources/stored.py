@@ -86,8 +86,9 @@ def publish_buckets(
     path = f"{root}/v={version}"
     dealt = df.withColumn("bucket", _bucket(key, n_buckets)).hint("rebalance", "bucket").sortWithinPartitions("bucket", *sort_by)
     dealt.write.mode("errorifexists").partitionBy("bucket").parquet(path)
-    written = spark.read.schema(dealt.schema).parquet(path).select("bucket").distinct().collect()
-    buckets = (others or {}) | {row.bucket: f"{path}/bucket={row.bucket}" for row in written}
+    # The names of the files tell which buckets have rows, so the rows just written needn't be read.
+    folders = {file.split("/")[-2] for file in spark.read.schema(dealt.schema).parquet(path).inputFiles()}
+    buckets = (others or {}) | {int(folder.removeprefix("bucket=")): f"{path}/{folder}" for folder in folders}
     _append_version(spark, root, version, path, note, n_buckets, buckets, df.schema.json())
     return path
 

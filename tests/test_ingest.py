@@ -139,6 +139,19 @@ def test_a_merge_writes_only_the_buckets_it_touches(spark, scratch):
     assert len({f.rsplit("/", 1)[0] for f in found.inputFiles()}) <= 2
 
 
+def test_publishing_does_not_read_the_rows_back(spark, scratch, monkeypatch):
+    from cinerank.sources import stored
+
+    rows = [(u, 1, 3.0, 10) for u in range(9)] + [(None, 1, 2.0, 5), (3, 1, 3.0, 10)]
+    ratings = spark.createDataFrame(rows, "user_id INT, movie_id INT, rating DOUBLE, ts BIGINT")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(ratings), "collect", None)
+        stored.publish_buckets(ratings, scratch, "user_id", ["user_id", "movie_id"])
+    buckets = stored.latest_entry(spark, scratch)["buckets"]
+    assert set(buckets) == set(stored._buckets_of(ratings, "user_id", stored.BUCKETS))
+    assert sorted(map(str, stored.read_table(spark, scratch).collect())) == sorted(map(str, ratings.collect()))
+
+
 def test_merging_nothing_and_into_nothing(spark, scratch):
     from cinerank.operators.upsert import merge_ratings
     from cinerank.sources import stored
