stream_ingest_ratings: parse lines straight into the batch log

Symptom: Every parsed line of a batch was cached with its text, only to be read twice: for the valid rows and for the few rejects.
Evidence: In Spark's event log over 6.5 million rating lines (local[6]), the stage that parses, caches and logs the lines takes 107 of 182 CPU seconds; parsing and storing alone takes about 60.
Fix: Valid rows and rejects are written to the log in one pass, and the rejects are read from there. Only rejects keep their text. Logs of valid rows alone can still be read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1308 -> 956 s, shuffle 3.32 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.57 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5670 -> 4085 s, shuffle 20.34 -> 20.34 GB, spill 0.00 -> 0.00 GB, read 26.60 -> 15.81 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1170 -> 953 s, shuffle 3.32 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.57 GB, longest task 48 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -214,12 +214,14 @@ def version_note(spark: SparkSession, root: str) -> str | None:
 
 
 def current_contents(
-    spark: SparkSession, root: str, log_schema: str, fresh, merge, table: str = "table", log: str = "log", keys: DataFrame | None = None
+    spark: SparkSession, root: str, log_schema: str, fresh, merge, table: str = "table", log: str = "log", keys: DataFrame | None = None,
+    logged: str = "true",
 ) -> DataFrame | None:
     """Merge-on-read contents under ``root``: the newest compacted base (``root/<table>``) merged
     with the batches committed to ``root/<log>`` after it. ``fresh(rows)`` builds contents from
     batch rows alone, ``merge(base, rows)`` adds batch rows to a base; None if nothing exists.
-    ``keys`` (one column) restricts the result to these keys; a base in buckets is read only there."""
+    ``keys`` (one column) restricts the result to these keys; a base in buckets is read only there.
+    ``logged`` is the condition that batch rows must meet to count."""
     # The base and the last batch in it come from one manifest row: a compaction that ends
     # meanwhile must not count its batches twice.
     compacted = latest_entry(spark, f"{root}/{table}")
@@ -230,7 +232,7 @@ def current_contents(
         manifest = manifest.where(F.col("batch_id") > int(compacted["note"]))
     # One row per logged batch: a small list, however large the batches are.
     paths = [r["path"] for r in manifest.orderBy("batch_id").collect()]
-    rows = spark.read.schema(log_schema).parquet(*paths) if paths else None
+    rows = spark.read.schema(log_schema).parquet(*paths).where(logged) if paths else None
     if rows is not None and keys is not None:
         rows = rows.join(keys, keys.columns[0], "left_semi")
     if not compacted:
@@ -255,16 +257,16 @@ def compact_batches(
 
 def merge_batches(
     spark: SparkSession, root: str, batch_id: int, log_schema: str, fresh, merge, key: str, sort_by: list[str], every: int,
-    table: str = "table", log: str = "log",
+    table: str = "table", log: str = "log", logged: str = "true",
 ) -> None:
     """Every ``every`` batches, merge those logged since the last merge into the keyed table ``root/<table>``.
 
-    Only the buckets that these batches fall into are rewritten."""
+    Only the buckets that these batches fall into are rewritten. ``logged`` is as in ``current_contents``."""
     done = version_note(spark, f"{root}/{table}")
     if done is not None and batch_id - int(done) < every:
         return
     new = committed_batches(spark, f"{root}/{log}").where((F.col("batch_id") > int(done or -1)) & (F.col("batch_id") <= batch_id))
-    rows = spark.read.schema(log_schema).parquet(*(row["path"] for row in new.collect()))
+    rows = spark.read.schema(log_schema).parquet(*(row["path"] for row in new.collect())).where(logged)
     merge_into(
         spark, f"{root}/{table}", rows, key, lambda base, rows: fresh(rows) if base is None else merge(base, rows), sort_by, note=str(batch_id)
     )

@@ -16,7 +16,7 @@ from cinerank.plans.recommend import lists_from_ratings
 from cinerank.session import scratch_location
 from cinerank.sources.landed import LINES_SCHEMA
 from cinerank.sources.stored import batch_path, commit_batch, current_contents, latest_version, merge_batches, publish, read_table
-from cinerank.streaming.ingest import RATING_LOG_SCHEMA, file_stream, rating_batch_writer, ratings_table
+from cinerank.streaming.ingest import RATING_LOG_SCHEMA, VALID_LOGGED, file_stream, rating_batch_writer, ratings_table
 
 LIST_COLUMNS = ["user_id", "rank", "movie_id", "score", "title", "genres"]
 LISTS_SCHEMA = "batch BIGINT, user_id INT, rank INT, movie_id INT, score DOUBLE, title STRING, genres STRING"
@@ -42,7 +42,8 @@ def start_live_lists(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ingest(batch, batch_id)
-        arrived = spark.read.schema(RATING_LOG_SCHEMA).parquet(batch_path(spark, f"{root}/ingest/log", batch_id)).select("user_id").distinct()
+        logged = spark.read.schema(RATING_LOG_SCHEMA).parquet(batch_path(spark, f"{root}/ingest/log", batch_id))
+        arrived = logged.where(VALID_LOGGED).select("user_id").distinct()
         ratings = ratings_table(spark, f"{root}/ingest", arrived)
         lists = lists_from_ratings(ratings, movie_vectors, read_table(spark, f"{root}/catalog"), k)
         # A row without a rank stands for each user, so that an empty list replaces an older one too.

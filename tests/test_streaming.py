@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cinerank.plans import inputs
 from cinerank.streaming import ingest as stream_ingest
 from cinerank.streaming import replay
+from fixtures import RATINGS_CSV, SECOND_RATINGS_CSV, landed
 
 
 def _drop_file(df, folder, name):
@@ -162,3 +163,23 @@ def test_live_lists_do_not_depend_on_the_batches(spark, test_data_dir, scratch):
     expected = lists_from_ratings(inputs.ratings_table(spark, d), *args)
     key = lambda rows: {(r.user_id, r["rank"], r.movie_id): round(r.score, 6) for r in rows}
     assert key(live.live_lists(spark, root).collect()) == key(expected.collect()) != {}
+
+
+def test_ratings_and_rejects_come_from_one_log(spark, scratch):
+    from cinerank.operators.upsert import latest_ratings
+    from cinerank.sources.landed import RATING_COLUMNS, classify_rating_lines, distinct_lines, rejected_rows, valid_rows
+    from cinerank.sources.stored import commit_batch
+
+    lines = landed(spark, {"a.csv": RATINGS_CSV, "b.csv": SECOND_RATINGS_CSV})
+    first, second = (classify_rating_lines(lines.where(F.col("file") == name)) for name in ("a.csv", "b.csv"))
+    # A log may also have batches of valid rows alone.
+    commit_batch(valid_rows(second, RATING_COLUMNS), f"{scratch}/log", 0)
+    write = stream_ingest.rating_batch_writer(scratch, compact_every=5)
+    for _ in range(2):  # a batch that is replayed changes nothing
+        write(lines.where("file = 'a.csv'").unionByName(lines.where("file = 'a.csv'")), 1)
+    rejects = sorted(distinct_lines(rejected_rows(first)).collect())
+    logged = spark.read.schema(stream_ingest.RATING_LOG_SCHEMA).parquet(f"{scratch}/log/batch=1-*")
+    assert sorted(logged.where("line is not null").select("file", "line_no", "line").distinct().collect()) == rejects != []
+    assert sorted(stream_ingest.quarantined_ratings(spark, scratch).collect()) == rejects
+    expected = sorted(latest_ratings(valid_rows(first.unionByName(second), RATING_COLUMNS)).collect())
+    assert sorted(stream_ingest.ratings_table(spark, scratch).collect()) == expected
