@@ -7,7 +7,7 @@ list of a user replaces earlier ones, so the result doesn't depend on how the in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +23,9 @@ LISTS_SCHEMA = "batch BIGINT, user_id INT, rank INT, movie_id INT, score DOUBLE,
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["user_id", "batch"], "left_semi").select("batch", *LIST_COLUMNS)
+    # A user has one short list per batch, so the window of a user stays small.
+    newest = F.max("batch").over(Window.partitionBy("user_id"))
+    return rows.withColumn("newest", newest).where("batch = newest").select("batch", *LIST_COLUMNS)
 
 
 def _replace(base: DataFrame, rows: DataFrame) -> DataFrame:

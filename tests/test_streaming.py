@@ -165,6 +165,17 @@ def test_live_lists_do_not_depend_on_the_batches(spark, test_data_dir, scratch):
     assert key(live.live_lists(spark, root).collect()) == key(expected.collect()) != {}
 
 
+def test_newest_lists_are_found_in_one_pass(spark):
+    from cinerank.streaming import live
+
+    old, new = (0, 1, 1, 7, 0.5, "Old", None), (2, 1, 1, 8, 0.4, None, "Drama")
+    emptied = (1, 2, None, None, None, None, None)
+    rows = spark.createDataFrame([old, new, new, (0, 2, 1, 7, 0.3, "Old", None), emptied, (0, 3, 1, 9, 0.1, "Only", "")], live.LISTS_SCHEMA)
+    newest = live._newest(rows)
+    assert "Join" not in newest._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, newest.collect())) == sorted(map(str, rows.where("batch = 2 or user_id = 3 or rank is null").collect()))
+
+
 def test_ratings_and_rejects_come_from_one_log(spark, scratch):
     from cinerank.operators.upsert import latest_ratings
     from cinerank.sources.landed import RATING_COLUMNS, classify_rating_lines, distinct_lines, rejected_rows, valid_rows
