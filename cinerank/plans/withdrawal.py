@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.columns import rating_key
 from cinerank.operators.upsert import latest_movies, latest_ratings
 from cinerank.plans import inputs
-from cinerank.plans.ingest import PARSED_MOVIE_LINES_SQL, PARSED_RATING_LINES_SQL, full_reload
+from cinerank.plans.ingest import PARSED_MOVIE_LINES_SQL, PARSED_RATING_LINES_SQL, full_reload, parse_once
 from cinerank.session import scratch_location
 from cinerank.sources.landed import MOVIE_COLUMNS, RATING_COLUMNS, classify_movie_lines, classify_rating_lines, valid_rows
 from cinerank.sources.stored import merge_into, publish, read_table
@@ -19,17 +19,17 @@ START = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 END = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
 
 
-def withdraw(root: str, lines: DataFrame, withdrawn: Column, valid, build, key: list[str], values: list[str]) -> DataFrame:
+def withdraw(root: str, rows: DataFrame, withdrawn: Column, build, key: list[str], values: list[str]) -> DataFrame:
     """Make the keyed table at ``root`` what it would be without the withdrawn lines.
 
-    ``lines`` are all landed lines; ``valid(lines)`` parses them and ``build(rows)`` makes a keyed table.
+    ``rows`` are the valid rows of all landed lines; ``build(rows)`` makes a keyed table.
     Only keys that the withdrawn lines hold can change, so only these are built again, and only their
     buckets are written. Returns the changed keys with ``removed`` and the values that now stand."""
-    spark = lines.sparkSession
+    spark = rows.sparkSession
     folder = scratch_location(spark, "withdrawal")
-    valid(lines.where(withdrawn)).select(*key).distinct().write.parquet(f"{folder}/keys")
+    rows.where(withdrawn).select(*key).distinct().write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
-    build(valid(lines.where(~withdrawn)).join(keys, key, "left_semi")).write.parquet(f"{folder}/standing")
+    build(rows.where(~withdrawn).join(keys, key, "left_semi")).write.parquet(f"{folder}/standing")
     standing = spark.read.parquet(f"{folder}/standing")
     before = read_table(spark, root).join(keys, key, "left_semi")
     merge_into(
@@ -48,20 +48,19 @@ def withdraw_loads(
 
     The tables of ``warehouse`` hold all landed lines; without one, they are loaded first. Withdrawn lines
     are kept in quarantine, and the previous tables stay readable until the new ones are complete."""
+    ratings, movies = inputs.rating_lines(spark, data_dir), inputs.movie_lines(spark, data_dir)
     if warehouse is None:
         warehouse = scratch_location(spark, "warehouse")
-        full_reload(spark, data_dir, warehouse)
+        parsed = {"ratings": parse_once(ratings, classify_rating_lines), "movies": parse_once(movies, classify_movie_lines)}
+        full_reload(spark, data_dir, warehouse, parsed)
+        rating_rows, movie_rows = parsed["ratings"][0], parsed["movies"][0]
+    else:
+        rating_rows, movie_rows = valid_rows(classify_rating_lines(ratings), RATING_COLUMNS), valid_rows(classify_movie_lines(movies), MOVIE_COLUMNS)
     within = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
-    ratings, movies = inputs.rating_lines(spark, data_dir), inputs.movie_lines(spark, data_dir)
     for name, lines in (("ratings", ratings), ("movies", movies)):
         publish(lines.where(within), f"{warehouse}/withdrawn_{name}")
-    changed_ratings = withdraw(
-        f"{warehouse}/ratings", ratings, within, lambda lines: valid_rows(classify_rating_lines(lines), RATING_COLUMNS),
-        latest_ratings, ["user_id", "movie_id"], ["rating", "ts"],
-    )
-    changed_movies = withdraw(
-        f"{warehouse}/movies", movies, within, lambda lines: valid_rows(classify_movie_lines(lines), MOVIE_COLUMNS), latest_movies, ["movie_id"], ["title", "genres"],
-    )
+    changed_ratings = withdraw(f"{warehouse}/ratings", rating_rows, within, latest_ratings, ["user_id", "movie_id"], ["rating", "ts"])
+    changed_movies = withdraw(f"{warehouse}/movies", movie_rows, within, latest_movies, ["movie_id"], ["title", "genres"])
     ratings = changed_ratings.withColumns({"source": F.lit("ratings"), "row_key": rating_key(F.col("user_id"), F.col("movie_id"))})
     movies = changed_movies.withColumns({"source": F.lit("movies"), "row_key": F.col("movie_id").cast("string")})
     columns = ["source", "row_key", "removed", "rating", "ts", "title", "genres"]
